@@ -133,9 +133,20 @@ class FraudReport:
     @cached_property
     def clawback_drivers(self) -> DataFrame:
         """Per run, the distinct driver ids of summary rows with a non-zero clawback."""
-        return self.summary.filter(F.col("clawback") != 0).select(*RUN_KEY, "driver_id").distinct()
+        return clawback_drivers(self.summary)
 
     @cached_property
     def evidence(self) -> DataFrame:
         """Detail rows of exactly the drivers owing a clawback in the same run."""
-        return self.detail.join(self.clawback_drivers, [*RUN_KEY, "driver_id"], "left_semi").select(*DETAIL_COLUMNS)
+        return self.evidence_for(self.summary)
+
+    def evidence_for(self, summary: DataFrame) -> DataFrame:
+        """Detail rows of the drivers owing a clawback in `summary` (for instance the
+        summary as written to its table, so it is not computed twice)."""
+        owing = clawback_drivers(summary)
+        return self.detail.join(owing, [*RUN_KEY, "driver_id"], "left_semi").select(*DETAIL_COLUMNS)
+
+
+def clawback_drivers(summary: DataFrame) -> DataFrame:
+    """Per run, the distinct driver ids of summary rows with a non-zero clawback."""
+    return summary.filter(F.col("clawback") != 0).select(*RUN_KEY, "driver_id").distinct()
