@@ -205,3 +205,134 @@ SELECT DISTINCT t.id AS order_id, t.driver_id, d.ext_id AS driver_ext_id
 FROM trips t LEFT JOIN drivers d ON d.id = t.driver_id
 WHERE t.id IN (SELECT id FROM fraud_orders)
 """
+
+CITY_WEEK_TOTALS_SQL = (
+    _REPORT_BASE
+    + """
+SELECT p.city_id, p.iso_year, p.iso_week, count(*) AS drivers,
+       count(*) FILTER (WHERE p.bonus_awarded - p.net_bonus <> 0) AS clawback_drivers,
+       CAST(sum(p.bonus_awarded) AS BIGINT) AS bonus_total,
+       CAST(sum(p.bonus_awarded - p.net_bonus) AS BIGINT) AS clawback_total,
+       CAST(sum(p.flagged_trips) AS BIGINT) AS flagged_total,
+       CAST(sum(p.verified_trips) AS BIGINT) AS verified_total,
+       CAST(sum(p.confirmed_fraud_trips) AS BIGINT) AS confirmed_total,
+       (SELECT count(DISTINCT d.order_id) FROM detail d
+        WHERE d.city_id = p.city_id AND d.iso_year = p.iso_year AND d.iso_week = p.iso_week
+          AND EXISTS (SELECT 1 FROM paid q WHERE q.city_id = d.city_id AND q.iso_year = d.iso_year
+                        AND q.iso_week = d.iso_week AND q.driver_id = d.driver_id
+                        AND q.bonus_awarded - q.net_bonus <> 0)) AS evidence_trips
+FROM paid p GROUP BY p.city_id, p.iso_year, p.iso_week
+"""
+)
+
+TIER_TRANSITIONS_SQL = (
+    _REPORT_BASE
+    + """
+SELECT city_id, iso_year, iso_week, CAST(bonus_awarded AS BIGINT) AS bonus_awarded,
+       CAST(net_bonus AS BIGINT) AS net_bonus, count(*) AS drivers,
+       CAST(sum(bonus_awarded - net_bonus) AS BIGINT) AS clawback_total
+FROM paid GROUP BY ALL
+"""
+)
+
+DRIVER_WEEK_HISTORY_SQL = (
+    _REPORT_BASE
+    + """
+SELECT driver_ext_id, count(*) AS runs, count(*) FILTER (WHERE bonus_awarded - net_bonus <> 0) AS clawback_runs,
+       CAST(sum(bonus_awarded) AS BIGINT) AS bonus_total, CAST(sum(bonus_awarded - net_bonus) AS BIGINT) AS clawback_total,
+       CAST(sum(confirmed_fraud_trips) AS BIGINT) AS confirmed_total,
+       CAST(min(iso_year * 100 + iso_week) AS INTEGER) AS first_week,
+       CAST(max(iso_year * 100 + iso_week) AS INTEGER) AS last_week
+FROM paid GROUP BY driver_ext_id
+"""
+)
+
+CLAWBACK_LEDGER_SQL = (
+    _REPORT_BASE
+    + """
+SELECT driver_ext_id, iso_year, iso_week, city_id, CAST(bonus_awarded AS BIGINT) AS bonus_awarded,
+       CAST(bonus_awarded - net_bonus AS BIGINT) AS clawback,
+       CAST(sum(bonus_awarded) OVER w AS BIGINT) AS cumulative_bonus,
+       CAST(sum(bonus_awarded - net_bonus) OVER w AS BIGINT) AS cumulative_clawback
+FROM paid
+WINDOW w AS (PARTITION BY driver_ext_id ORDER BY iso_year, iso_week, city_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+)
+
+TOP_CLAWBACK_DRIVERS_SQL = (
+    _REPORT_BASE
+    + """
+SELECT * FROM (
+  SELECT city_id, iso_year, iso_week,
+         CAST(row_number() OVER (PARTITION BY city_id, iso_year, iso_week
+              ORDER BY bonus_awarded - net_bonus DESC, flagged_trips DESC, driver_ext_id ASC NULLS LAST,
+                       driver_id ASC) AS INTEGER) AS rank,
+         driver_ext_id, driver_id, CAST(bonus_awarded - net_bonus AS BIGINT) AS clawback,
+         CAST(flagged_trips AS BIGINT) AS flagged_trips
+  FROM paid WHERE bonus_awarded - net_bonus > 0)
+WHERE rank <= 10
+"""
+)
+
+REPEAT_CONFIRMED_DRIVERS_SQL = (
+    _REPORT_BASE
+    + """
+SELECT driver_id, count(*) AS runs, CAST(sum(confirmed) AS BIGINT) AS confirmed_total,
+       CAST(min(iso_year * 100 + iso_week) AS INTEGER) AS first_week,
+       CAST(max(iso_year * 100 + iso_week) AS INTEGER) AS last_week
+FROM confirmed WHERE driver_id IS NOT NULL GROUP BY driver_id HAVING count(*) >= 2
+"""
+)
+
+# Runs accepted from the report requests: the city text is digits naming a known city,
+# week and year both given or both NULL (then the week before the request date), the
+# week exists, and the city's plan is usable.
+_ACCEPTED_RUNS = """,
+req_judged AS (
+  SELECT q.*, c.city_id AS known_city,
+         CASE WHEN q.iso_week IS NULL AND q.iso_year IS NULL
+              THEN CAST(isoyear(CAST(q.requested_at AS DATE) - 7) AS INTEGER) ELSE q.iso_year END AS ry,
+         CASE WHEN q.iso_week IS NULL AND q.iso_year IS NULL
+              THEN CAST(week(CAST(q.requested_at AS DATE) - 7) AS INTEGER) ELSE q.iso_week END AS rw
+  FROM report_requests q
+  LEFT JOIN cities c
+    ON regexp_full_match(trim(q.city, ' '), '[0-9]+')
+   AND coalesce(nullif(ltrim(trim(q.city, ' '), '0'), ''), '0') = CAST(c.city_id AS VARCHAR)),
+accepted AS (
+  SELECT DISTINCT known_city AS city_id, ry AS iso_year, rw AS iso_week FROM req_judged
+  WHERE known_city IS NOT NULL
+    AND (iso_week IS NULL) = (iso_year IS NULL)
+    AND rw >= 1
+    AND isoyear(make_date(ry, 1, 4) - INTERVAL (isodow(make_date(ry, 1, 4)) - 1) DAY
+                + INTERVAL (7 * (rw - 1)) DAY) = ry
+    AND known_city IN (SELECT city_id FROM valid_cities))
+"""
+
+WEEKLY_FRAUD_REPORT_SQL = (
+    _REPORT_BASE.rstrip()
+    + _ACCEPTED_RUNS
+    + """
+SELECT p.city_id, p.iso_year, p.iso_week, p.driver_ext_id, CAST(p.driver_id AS DECIMAL(20,0)) AS driver_id,
+       CAST(p.successful_trips AS BIGINT) AS successful_trips, CAST(p.flagged_trips AS BIGINT) AS flagged_trips,
+       CAST(p.verified_trips AS BIGINT) AS verified_trips,
+       CAST(p.confirmed_fraud_trips AS BIGINT) AS confirmed_fraud_trips,
+       CAST(p.net_trips AS BIGINT) AS net_trips, CAST(p.bonus_awarded AS BIGINT) AS bonus_awarded,
+       CAST(p.bonus_awarded - p.net_bonus AS BIGINT) AS clawback
+FROM paid p JOIN accepted a ON a.city_id = p.city_id AND a.iso_year = p.iso_year AND a.iso_week = p.iso_week
+"""
+)
+
+SUMMARY_TABLE_WRITE_SQL = WEEKLY_FRAUD_REPORT_SQL
+
+DETAIL_TABLE_WRITE_SQL = (
+    _REPORT_BASE.rstrip()
+    + _ACCEPTED_RUNS
+    + """
+SELECT d.* FROM detail d
+JOIN accepted a ON a.city_id = d.city_id AND a.iso_year = d.iso_year AND a.iso_week = d.iso_week
+WHERE EXISTS (SELECT 1 FROM paid p
+              WHERE p.city_id = d.city_id AND p.iso_year = d.iso_year AND p.iso_week = d.iso_week
+                AND p.driver_id = d.driver_id AND p.bonus_awarded - p.net_bonus <> 0)
+"""
+)

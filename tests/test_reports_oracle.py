@@ -22,6 +22,12 @@ CASES = [
     ("review_chain", reports_sql.REVIEW_CHAIN_SQL),
     ("distinct_resolutions", reports_sql.DISTINCT_RESOLUTIONS_SQL),
     ("trip_driver_lookup", reports_sql.TRIP_DRIVER_LOOKUP_SQL),
+    ("city_week_totals", reports_sql.CITY_WEEK_TOTALS_SQL),
+    ("tier_transitions", reports_sql.TIER_TRANSITIONS_SQL),
+    ("driver_week_history", reports_sql.DRIVER_WEEK_HISTORY_SQL),
+    ("clawback_ledger", reports_sql.CLAWBACK_LEDGER_SQL),
+    ("top_clawback_drivers", reports_sql.TOP_CLAWBACK_DRIVERS_SQL),
+    ("repeat_confirmed_drivers", reports_sql.REPEAT_CONFIRMED_DRIVERS_SQL),
 ]
 
 
@@ -30,3 +36,17 @@ CASES = [
 def test_query_matches_reference_sql(spark, request, folder, name, sql):
     source_dir = request.getfixturevalue(folder)
     assert_same_rows(getattr(reports, name)(spark, source_dir), sql, source_dir)
+
+
+PUBLISHED = [
+    ("weekly_fraud_report", reports_sql.WEEKLY_FRAUD_REPORT_SQL),
+    ("summary_table_write", reports_sql.SUMMARY_TABLE_WRITE_SQL),
+    ("detail_table_write", reports_sql.DETAIL_TABLE_WRITE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", PUBLISHED, ids=[c[0] for c in PUBLISHED])
+def test_published_tables_match_reference_sql(spark, odd, name, sql):
+    from bonusguard.plans import publish
+
+    assert_same_rows(getattr(publish, name)(spark, odd), sql, odd)
