@@ -336,3 +336,102 @@ WHERE EXISTS (SELECT 1 FROM paid p
                 AND p.driver_id = d.driver_id AND p.bonus_awarded - p.net_bonus <> 0)
 """
 )
+
+# The default cutoff: midnight after the latest stored ISO week of the counters.
+_CUTOFF = """cutoff AS (
+  SELECT max(make_date(year, 1, 4) - INTERVAL (isodow(make_date(year, 1, 4)) - 1) DAY + INTERVAL (7 * week) DAY) AS c
+  FROM counter_history
+  WHERE week >= 1
+    AND isoyear(make_date(year, 1, 4) - INTERVAL (isodow(make_date(year, 1, 4)) - 1) DAY
+                + INTERVAL (7 * (week - 1)) DAY) = year)"""
+
+_AS_OF_INPUTS = (
+    "\nWITH "
+    + _CUTOFF
+    + """,
+ch_asof AS (SELECT * FROM counter_history WHERE update_ts IS NULL OR update_ts <= (SELECT c FROM cutoff)),
+fo_asof AS (SELECT * FROM fraud_orders WHERE flagged_ts <= (SELECT c FROM cutoff)),
+fv_asof AS (SELECT * FROM fraud_verifies WHERE started_ts <= (SELECT c FROM cutoff)),
+fr_asof AS (SELECT * FROM fraud_resolutions WHERE created_ts <= (SELECT c FROM cutoff)),"""
+)
+
+_REPORT_BASE_AS_OF = _AS_OF_INPUTS + (
+    _REPORT_BASE.replace("\nWITH ", "\n", 1)
+    .replace("FROM counter_history", "FROM ch_asof")
+    .replace("FROM fraud_orders", "FROM fo_asof")
+    .replace("JOIN fraud_verifies", "JOIN fv_asof")
+    .replace("FROM fraud_resolutions", "FROM fr_asof")
+)
+
+SUMMARY_AS_OF_SQL = _REPORT_BASE_AS_OF + FRAUD_SUMMARY_SQL[len(_REPORT_BASE) :]
+
+# Runs reached by rows loaded after the cutoff, with distinct late rows per source.
+_LATE_RUNS = (
+    ",\n"
+    + _CUTOFF
+    + """,
+flag_weeks AS (
+  SELECT *, launch_region_id AS l_city, CAST(isoyear(d) AS INTEGER) AS l_year, CAST(week(d) AS INTEGER) AS l_week
+  FROM (SELECT *, strptime(CAST(date AS VARCHAR), '%Y%m%d') AS d FROM fraud_orders
+        WHERE date BETWEEN 10000101 AND 99991231 AND try_strptime(CAST(date AS VARCHAR), '%Y%m%d') IS NOT NULL)
+  WHERE launch_region_id IS NOT NULL),
+flag_runs AS (SELECT DISTINCT id AS order_id, l_city, l_year, l_week FROM flag_weeks),
+late_c AS (
+  SELECT launch_region_id AS l_city, year AS l_year, week AS l_week,
+         count(DISTINCT (driver_id, driver_ext_id, successful_order_counter, update_ts, week, year, launch_region_id)) AS n
+  FROM counter_history WHERE update_ts > (SELECT c FROM cutoff) AND launch_region_id IS NOT NULL GROUP BY ALL),
+late_f AS (
+  SELECT l_city, l_year, l_week,
+         count(DISTINCT (id, driver_id, date, launch_region_id, state, flagged_ts)) AS n
+  FROM flag_weeks WHERE flagged_ts > (SELECT c FROM cutoff) GROUP BY ALL),
+late_s AS (
+  SELECT r.l_city, r.l_year, r.l_week, count(DISTINCT (v.id, v.order_id, v.started_ts)) AS n
+  FROM fraud_verifies v JOIN flag_runs r ON r.order_id = v.order_id
+  WHERE v.started_ts > (SELECT c FROM cutoff) GROUP BY ALL),
+late_v AS (
+  SELECT r.l_city, r.l_year, r.l_week,
+         count(DISTINCT (x.id, x.order_pattern_id, x.session_id, x.resolution, x.created_ts)) AS n
+  FROM fraud_resolutions x JOIN fraud_verifies v ON v.id = x.session_id JOIN flag_runs r ON r.order_id = v.order_id
+  WHERE x.created_ts > (SELECT c FROM cutoff) GROUP BY ALL),
+late_keys AS (
+  SELECT l_city, l_year, l_week FROM late_c UNION SELECT l_city, l_year, l_week FROM late_f
+  UNION SELECT l_city, l_year, l_week FROM late_s UNION SELECT l_city, l_year, l_week FROM late_v),
+late_runs AS (
+  SELECT k.l_city AS city_id, k.l_year AS iso_year, k.l_week AS iso_week,
+         coalesce(c.n, 0) AS late_counters, coalesce(f.n, 0) AS late_flags,
+         coalesce(s.n, 0) + coalesce(v.n, 0) AS late_reviews
+  FROM late_keys k
+  LEFT JOIN late_c c USING (l_city, l_year, l_week)
+  LEFT JOIN late_f f USING (l_city, l_year, l_week)
+  LEFT JOIN late_s s USING (l_city, l_year, l_week)
+  LEFT JOIN late_v v USING (l_city, l_year, l_week))
+"""
+)
+
+LATE_ARRIVAL_RUNS_SQL = _REPORT_BASE.rstrip() + _LATE_RUNS + "SELECT * FROM late_runs\n"
+
+_SUMMARY_COLUMNS_SQL = """
+SELECT p.city_id, p.iso_year, p.iso_week, p.driver_ext_id, CAST(p.driver_id AS DECIMAL(20,0)) AS driver_id,
+       CAST(p.successful_trips AS BIGINT) AS successful_trips, CAST(p.flagged_trips AS BIGINT) AS flagged_trips,
+       CAST(p.verified_trips AS BIGINT) AS verified_trips,
+       CAST(p.confirmed_fraud_trips AS BIGINT) AS confirmed_fraud_trips,
+       CAST(p.net_trips AS BIGINT) AS net_trips, CAST(p.bonus_awarded AS BIGINT) AS bonus_awarded,
+       CAST(p.bonus_awarded - p.net_bonus AS BIGINT) AS clawback
+FROM paid p JOIN accepted a ON a.city_id = p.city_id AND a.iso_year = p.iso_year AND a.iso_week = p.iso_week
+"""
+
+INCREMENTAL_REPORT_REFRESH_SQL = (
+    _REPORT_BASE.rstrip()
+    + _ACCEPTED_RUNS.rstrip()
+    + _LATE_RUNS
+    + _SUMMARY_COLUMNS_SQL
+    + "JOIN late_runs l ON l.city_id = p.city_id AND l.iso_year = p.iso_year AND l.iso_week = p.iso_week\n"
+)
+
+# The single-run entry, called without parameters, judges the most recent request.
+CITY_WEEK_REPORT_ENTRY_SQL = (
+    _REPORT_BASE.rstrip()
+    + ",\nlatest_request AS (SELECT * FROM report_requests ORDER BY requested_at DESC, request_id DESC LIMIT 1)"
+    + _ACCEPTED_RUNS.replace("FROM report_requests q", "FROM latest_request q")
+    + _SUMMARY_COLUMNS_SQL
+)

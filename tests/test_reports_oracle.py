@@ -50,3 +50,21 @@ def test_published_tables_match_reference_sql(spark, odd, name, sql):
     from bonusguard.plans import publish
 
     assert_same_rows(getattr(publish, name)(spark, odd), sql, odd)
+
+
+MORE = [
+    ("summary_as_of", "history", reports_sql.SUMMARY_AS_OF_SQL),
+    ("late_arrival_runs", "publish", reports_sql.LATE_ARRIVAL_RUNS_SQL),
+    ("incremental_report_refresh", "publish", reports_sql.INCREMENTAL_REPORT_REFRESH_SQL),
+    ("city_week_report_entry", "publish", reports_sql.CITY_WEEK_REPORT_ENTRY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,module,sql", MORE, ids=[c[0] for c in MORE])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_cutoff_and_entry_queries_match_reference_sql(spark, request, folder, name, module, sql):
+    import importlib
+
+    source_dir = request.getfixturevalue(folder)
+    query = getattr(importlib.import_module(f"bonusguard.plans.{module}"), name)
+    assert_same_rows(query(spark, source_dir), sql, source_dir)
