@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bonusguard.functions.ladder import ladder
 from bonusguard.sources.schemas import RUN_KEY
 
 
@@ -104,3 +105,30 @@ def repeat_confirmed_drivers(confirmed_counts: DataFrame) -> DataFrame:
         )
         .filter(F.col("runs") >= 2)
     )
+
+
+def clawback_confirmed_only(summary: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per summary row, the clawback as computed (every flagged trip deducted) beside the
+    clawback if only confirmed fraud trips were deducted, and the difference.
+
+    `plans` are usable plans with their tiers sorted ascending (`valid_plans`).
+    """
+    confirmed_net = F.col("successful_trips") - F.col("confirmed_fraud_trips")
+    return (
+        summary.join(plans.select("city_id", "tiers"), "city_id")
+        .withColumn(
+            "confirmed_only_clawback",
+            (F.col("bonus_awarded") - ladder(confirmed_net, F.col("tiers"))).cast("bigint"),
+        )
+        .select(
+            *RUN_KEY,
+            "driver_ext_id",
+            "driver_id",
+            "successful_trips",
+            "flagged_trips",
+            "confirmed_fraud_trips",
+            "clawback",
+            "confirmed_only_clawback",
+            (F.col("clawback") - F.col("confirmed_only_clawback")).alias("difference"),
+        )
+    )

@@ -435,3 +435,24 @@ CITY_WEEK_REPORT_ENTRY_SQL = (
     + _ACCEPTED_RUNS.replace("FROM report_requests q", "FROM latest_request q")
     + _SUMMARY_COLUMNS_SQL
 )
+
+CLAWBACK_CONFIRMED_ONLY_SQL = (
+    _REPORT_BASE
+    + """
+SELECT p.city_id, p.iso_year, p.iso_week, p.driver_ext_id, p.driver_id,
+       CAST(p.successful_trips AS BIGINT) AS successful_trips, CAST(p.flagged_trips AS BIGINT) AS flagged_trips,
+       CAST(p.confirmed_fraud_trips AS BIGINT) AS confirmed_fraud_trips,
+       CAST(p.bonus_awarded - p.net_bonus AS BIGINT) AS clawback,
+       CAST(p.bonus_awarded - c.confirmed_bonus AS BIGINT) AS confirmed_only_clawback,
+       CAST((p.bonus_awarded - p.net_bonus) - (p.bonus_awarded - c.confirmed_bonus) AS BIGINT) AS difference
+FROM paid p
+JOIN (
+  SELECT s.city_id, s.iso_year, s.iso_week, s.driver_ext_id,
+         coalesce((SELECT arg_min(t.previous_bonus, t.trips_needed) FROM tiers t
+                   WHERE t.city_id = s.city_id AND t.trips_needed > s.successful_trips - s.confirmed_fraud_trips),
+                  (SELECT q.top_bonus FROM plan_top q WHERE q.city_id = s.city_id)) AS confirmed_bonus
+  FROM summary s) c
+  ON c.city_id = p.city_id AND c.iso_year = p.iso_year AND c.iso_week = p.iso_week
+ AND c.driver_ext_id IS NOT DISTINCT FROM p.driver_ext_id
+"""
+)

@@ -28,6 +28,7 @@ CASES = [
     ("clawback_ledger", reports_sql.CLAWBACK_LEDGER_SQL),
     ("top_clawback_drivers", reports_sql.TOP_CLAWBACK_DRIVERS_SQL),
     ("repeat_confirmed_drivers", reports_sql.REPEAT_CONFIRMED_DRIVERS_SQL),
+    ("clawback_confirmed_only", reports_sql.CLAWBACK_CONFIRMED_ONLY_SQL),
 ]
 
 
