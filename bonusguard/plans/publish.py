@@ -23,7 +23,7 @@ from bonusguard.operators import runs as run_ops
 from bonusguard.operators.flags import flags_by_week
 from bonusguard.operators.reports import FraudReport
 from bonusguard.session import new_work_dir
-from bonusguard.sources.report_tables import ReportTable
+from bonusguard.sources.report_tables import ReportTable, append_load
 from bonusguard.sources.schemas import DETAIL_SCHEMA, INPUT_SCHEMAS, RUN_KEY, SUMMARY_SCHEMA
 from bonusguard.sources.tables import Tables
 
@@ -72,14 +72,13 @@ def publish_runs(tables: Tables, runs: DataFrame, targets: ReportTargets) -> Dat
 
 def weekly_fraud_report(spark: SparkSession, source_dir: str, targets: ReportTargets | None = None) -> DataFrame:
     """Resolve every report request into runs, publish each run's summary and clawback
-    evidence, and list the rejected requests with their reason. Returns the summary
-    table as read back, restricted to the published runs."""
+    evidence, and append the rejected requests with their reason (one `load_id`
+    partition per job). Returns the summary table as read back, restricted to the
+    published runs."""
     targets = _targets(spark, targets)
     t = Tables.from_dir(spark, source_dir)
     runs = run_ops.report_runs(t.report_requests, t.cities, t.bonus_plans)
-    run_ops.rejected_report_requests(t.report_requests, t.cities, t.bonus_plans).write.mode("overwrite").parquet(
-        targets.rejected
-    )
+    append_load(run_ops.rejected_report_requests(t.report_requests, t.cities, t.bonus_plans), targets.rejected)
     return publish_runs(t, runs, targets)
 
 
@@ -225,6 +224,7 @@ _STATE_SCHEMA = T.StructType([T.StructField("cutoff", T.TimestampNTZType())])
 
 
 def _recorded_cutoff(spark: SparkSession, state_path: str) -> dt.datetime | None:
+    """The newest cutoff recorded at `state_path` (an append-only log), if any."""
     try:
         row = spark.read.schema(_STATE_SCHEMA).parquet(state_path).agg(F.max("cutoff")).first()
     except AnalysisException:
@@ -256,5 +256,5 @@ def incremental_report_refresh(
     runs = requested.join(touched, RUN_KEY, "left_semi")
     result = publish_runs(t, runs, targets)
     next_cutoff = latest_load_time(t)
-    spark.createDataFrame([(next_cutoff,)], _STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(state_path)
+    spark.createDataFrame([(next_cutoff,)], _STATE_SCHEMA).coalesce(1).write.mode("append").parquet(state_path)
     return result

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bonusguard.operators import counters, drivers, flags, quality, reviews
 from bonusguard.operators.graph import connected_components
 from bonusguard.session import new_work_dir
+from bonusguard.sources.report_tables import append_load
 from bonusguard.sources.tables import Tables
 
 
@@ -24,16 +25,17 @@ def driver_id_spelling_variants(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def flag_quarantine(spark: SparkSession, source_dir: str, side_table: str | None = None) -> DataFrame:
-    """Write the flag rows that cannot be attributed to a driver, known city or real day
-    to a side table (with their reason) and return the table as written.
+    """Set aside the flag rows that cannot be attributed to a driver, known city or real
+    day: append them with their reason to a side table and return the rows this load wrote.
 
-    `side_table` is the folder of the side table; by default a new folder under the
-    session's checkpoint folder.
+    `side_table` is the folder of the side table (by default a new folder under the
+    session's checkpoint folder). Each load adds its own `load_id` partition, so earlier
+    loads are kept and a load's rows are read back by its id.
     """
     t = Tables.from_dir(spark, source_dir)
     target = side_table or new_work_dir(spark, "flag_quarantine")
-    flags.flag_quarantine(t.fraud_orders, t.cities).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return append_load(flags.flag_quarantine(t.fraud_orders, t.cities), target)
+
 
 
 def flag_driver_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:

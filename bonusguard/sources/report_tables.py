@@ -15,6 +15,7 @@ same input twice, or rerunning after a stop at any point, ends in the same table
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -86,3 +87,12 @@ class ReportTable:
                 empty.write.mode("overwrite").parquet(self._partition_path(run.asDict()))
         finally:
             rows.unpersist()
+
+
+def append_load(rows: DataFrame, target: str) -> DataFrame:
+    """Append `rows` to the side table at `target` under a new `load_id` partition and
+    return this load's rows as read back. Earlier loads are kept as they are."""
+    load_id = uuid.uuid4().hex
+    rows.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id").parquet(target)
+    stored = rows.sparkSession.read.parquet(target)
+    return stored.filter(F.col("load_id") == load_id).select(*rows.columns)

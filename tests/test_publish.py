@@ -23,7 +23,7 @@ def test_weekly_report_writes_summary_and_evidence_of_requested_runs(spark, sf00
     report = FraudReport(t, runs)
     assert _same(written, report.summary)
     assert _same(publish.detail_table(spark, targets.detail).read(), report.evidence)
-    rejected = spark.read.parquet(targets.rejected)
+    rejected = spark.read.parquet(targets.rejected).drop("load_id")
     assert rejected.count() + runs.agg({"requests": "sum"}).first()[0] == t.report_requests.count()
 
     before = sorted(map(tuple, written.collect()), key=str)
