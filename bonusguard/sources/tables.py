@@ -18,6 +18,30 @@ from pyspark.sql import types as T
 from bonusguard.sources.schemas import INPUT_SCHEMAS
 
 
+# Paths whose stored schema was checked in this process, with whether the declared types
+# can be read directly (True) or need a cast after reading (False).
+_CHECKED: dict[str, bool] = {}
+
+
+def read_declared(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
+    """Read `path` with the declared schema.
+
+    The first read of a path in a process looks at the stored schema: a declared column
+    that is missing raises, instead of coming back as NULLs. When every stored type equals
+    the declared one, later reads pass the declared schema to the reader and skip schema
+    inference; otherwise the stored types are read and cast.
+    """
+    if path not in _CHECKED:
+        stored = {f.name: f.dataType for f in spark.read.format(fmt).load(path).schema.fields}
+        missing = [f.name for f in schema.fields if f.name not in stored]
+        if missing:
+            raise ValueError(f"{path} lacks declared columns {missing}")
+        _CHECKED[path] = all(stored[f.name] == f.dataType for f in schema.fields)
+    if _CHECKED[path]:
+        return spark.read.format(fmt).schema(schema).load(path)
+    return conform(spark.read.format(fmt).load(path), schema)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns by name and cast them to the declared types.
 
@@ -41,7 +65,7 @@ class Tables:
 
         def loader(name: str) -> Callable[[], DataFrame]:
             path = os.path.join(source_dir, f"{name}.{fmt}")
-            return lambda: spark.read.format(fmt).load(path)
+            return lambda: read_declared(spark, path, fmt, INPUT_SCHEMAS[name])
 
         return cls(spark, {name: loader(name) for name in INPUT_SCHEMAS})
 

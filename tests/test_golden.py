@@ -43,3 +43,14 @@ def test_other_weeks_cities_and_years_form_their_own_runs(spark):
     runs = {(r.city_id, r.iso_year, r.iso_week) for r in report.runs.collect()}
     # City 2 has no plan; the other weeks of city 1 are runs of their own.
     assert runs == {(1, 2024, 2), (1, 2024, 3), (1, 2023, 2)}
+
+
+def test_a_missing_input_column_fails_loudly(spark, tmp_path):
+    from bonusguard.sources.tables import Tables
+
+    # A made-up cities table lacking its report_key column.
+    spark.createDataFrame([(1, "North")], "city_id int, city_name string").write.parquet(str(tmp_path / "cities.parquet"))
+    import pytest
+
+    with pytest.raises(ValueError, match="report_key"):
+        Tables.from_dir(spark, str(tmp_path)).cities
