@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bonusguard.operators import analytics, reviews
 from bonusguard.operators.bonus import valid_plans
 from bonusguard.operators.reports import FraudReport
+from bonusguard.session import shared_dir
 from bonusguard.sources.tables import Tables
 
 
@@ -99,9 +100,16 @@ def trip_driver_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def city_week_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per run, the report totals."""
+    """Per run, the report totals.
+
+    The totals and the clawback drivers behind the evidence both come from the summary,
+    which is small next to its inputs: it is checkpointed to the shared folder once, so
+    the inputs are processed once.
+    """
     report = _report(spark, source_dir)
-    return analytics.city_week_totals(report.summary, report.evidence)
+    shared_dir(spark)
+    summary = report.summary.checkpoint()
+    return analytics.city_week_totals(summary, report.evidence_for(summary))
 
 
 def tier_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
