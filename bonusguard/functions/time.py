@@ -27,3 +27,9 @@ def whole_hours_between(start: Column, end: Column) -> Column:
 def hours_between(start: Column, end: Column) -> Column:
     """Hours from `start` to `end` as a double."""
     return ((epoch_micros(end) - epoch_micros(start)) / F.lit(3_600_000_000.0)).cast("double")
+
+
+def wall_clock(moment) -> Column:
+    """A TIMESTAMP_NTZ literal for a naive datetime, built from its text so no session or
+    process time zone can shift it."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bonusguard.functions.time import wall_clock
 from bonusguard.operators.reports import FraudReport
 from bonusguard.plans.publish import default_cutoff
 from bonusguard.sources.schemas import SUMMARY_COLUMNS
@@ -18,7 +19,7 @@ def tables_as_of(t: Tables, cutoff: dt.datetime) -> Tables:
 
     Counter snapshots without a load time are kept; trips and plans are taken whole.
     """
-    c = F.lit(cutoff).cast("timestamp_ntz")
+    c = wall_clock(cutoff)
     return t.replace(
         counter_history=t.counter_history.filter(F.col("update_ts").isNull() | (F.col("update_ts") <= c)),
         fraud_orders=t.fraud_orders.filter(F.col("flagged_ts") <= c),

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bonusguard.functions.time import wall_clock
 from bonusguard.functions.calendar import iso_week_valid
 from bonusguard.operators import runs as run_ops
 from bonusguard.operators.flags import flags_by_week
@@ -177,7 +178,7 @@ def late_arrival_runs_of(t: Tables, cutoff: dt.datetime) -> DataFrame:
     ISO week of their date; late sessions, and late verdicts through their session, map
     through the session's trip to every flag of that trip, hence its run.
     """
-    c = F.lit(cutoff).cast("timestamp_ntz")
+    c = wall_clock(cutoff)
 
     def distinct_rows(df: DataFrame, table: str, name: str) -> DataFrame:
         row = F.struct(*INPUT_SCHEMAS[table].fieldNames())

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bonusguard.functions.time import wall_clock
 from bonusguard.operators import counters, drivers, flags, quality, reviews
 from bonusguard.operators.graph import connected_components
 from bonusguard.session import new_work_dir
@@ -120,7 +121,7 @@ def review_backlog(spark: SparkSession, source_dir: str, as_of: dt.datetime | No
     `as_of` (by default, the latest flag load time)."""
     t = Tables.from_dir(spark, source_dir)
     moment = as_of if as_of is not None else latest_flag_load(t.fraud_orders)
-    return reviews.review_backlog(t.fraud_orders, t.fraud_verifies, F.lit(moment).cast("timestamp_ntz"))
+    return reviews.review_backlog(t.fraud_orders, t.fraud_verifies, wall_clock(moment))
 
 
 def verdict_reversals(spark: SparkSession, source_dir: str) -> DataFrame:
