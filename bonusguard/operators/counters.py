@@ -31,17 +31,21 @@ def keyed_snapshots(counter_history: DataFrame) -> DataFrame:
     )
 
 
-def eligible_snapshots(counter_history: DataFrame, bonus_plans: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+def eligible_snapshots(
+    counter_history: DataFrame, bonus_plans: DataFrame, runs: DataFrame | None = None, plans: DataFrame | None = None
+) -> DataFrame:
     """Snapshots whose counter reaches the city's lowest bonus threshold.
 
     Without `runs`, every stored week of a city with a usable plan is a run, and the
     snapshots are matched to the plan by city alone. With `runs` (run key plus
     `min_trips`), only those runs are kept. The run is chosen by the stored year and week,
-    never by `update_ts`. Exact copies are kept.
+    never by `update_ts`. Exact copies are kept. `plans` may pass the usable plans already
+    derived with `valid_plans`.
     """
     snaps = keyed_snapshots(counter_history)
     if runs is None:
-        thresholds = valid_plans(bonus_plans).select("city_id", "min_trips")
+        usable = plans if plans is not None else valid_plans(bonus_plans)
+        thresholds = usable.select("city_id", "min_trips")
         snaps = snaps.join(thresholds, "city_id")
     else:
         snaps = snaps.join(runs.select(*RUN_KEY, "min_trips"), RUN_KEY)

@@ -51,11 +51,16 @@ class FraudReport:
         self.tables = tables
         self._explicit_runs = runs
 
+    @cached_property
+    def plans(self) -> DataFrame:
+        """Usable plans with tiers sorted ascending, derived once per report."""
+        return valid_plans(self.tables.bonus_plans)
+
     @cached_property
     def runs(self) -> DataFrame:
         if self._explicit_runs is not None:
             return self._explicit_runs
-        return counter_runs(self.tables.counter_history, self.tables.bonus_plans)
+        return counter_runs(self.tables.counter_history, self.tables.bonus_plans, self.plans)
 
     @cached_property
     def period_flags(self) -> DataFrame:
@@ -71,7 +76,9 @@ class FraudReport:
 
     @cached_property
     def eligible_snapshots(self) -> DataFrame:
-        return eligible_snapshots(self.tables.counter_history, self.tables.bonus_plans, self._explicit_runs)
+        return eligible_snapshots(
+            self.tables.counter_history, self.tables.bonus_plans, self._explicit_runs, self.plans
+        )
 
     @cached_property
     def latest_snapshot(self) -> DataFrame:
@@ -93,7 +100,7 @@ class FraudReport:
     def summary(self) -> DataFrame:
         key = [*RUN_KEY, "driver_id"]
         flag_counts = driver_flag_counts(self.period_flags, driver_id_value)
-        plans = valid_plans(self.tables.bonus_plans).select("city_id", "tiers")
+        plans = self.plans.select("city_id", "tiers")
         joined = (
             self.latest_snapshot.join(flag_counts, key, "left")
             .join(self.confirmed_counts, key, "left")

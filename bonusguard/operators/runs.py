@@ -38,9 +38,10 @@ def with_week_bounds(df: DataFrame, year: str = "iso_year", week: str = "iso_wee
     )
 
 
-def counter_runs(counter_history: DataFrame, bonus_plans: DataFrame) -> DataFrame:
+def counter_runs(counter_history: DataFrame, bonus_plans: DataFrame, plans: DataFrame | None = None) -> DataFrame:
     """Every stored (city, ISO year, week) of the counters whose city has a usable plan.
 
+    `plans` may pass the usable plans already derived with `valid_plans`.
     Columns: city_id, iso_year, iso_week, date_from, date_to, label, min_trips, tiers.
     """
     weeks = counter_history.select(
@@ -48,8 +49,8 @@ def counter_runs(counter_history: DataFrame, bonus_plans: DataFrame) -> DataFram
         F.col("year").alias("iso_year"),
         F.col("week").alias("iso_week"),
     ).distinct()
-    plans = valid_plans(bonus_plans).select("city_id", "min_trips", "tiers")
-    return with_week_bounds(weeks.join(plans, "city_id"))
+    usable = (plans if plans is not None else valid_plans(bonus_plans)).select("city_id", "min_trips", "tiers")
+    return with_week_bounds(weeks.join(usable, "city_id"))
 
 
 def run_month_buckets(runs: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bonusguard.operators import analytics, reviews
-from bonusguard.operators.bonus import valid_plans
 from bonusguard.operators.reports import FraudReport
 from bonusguard.session import shared_dir
 from bonusguard.sources.tables import Tables
@@ -142,4 +141,4 @@ def clawback_confirmed_only(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per summary row, the clawback beside what it would be if only confirmed fraud trips
     were deducted (flags still under review or cleared would then cost nothing)."""
     report = _report(spark, source_dir)
-    return analytics.clawback_confirmed_only(report.summary, valid_plans(report.tables.bonus_plans))
+    return analytics.clawback_confirmed_only(report.summary, report.plans)

@@ -94,7 +94,10 @@ class Tables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = conform(self._loaders[name](), INPUT_SCHEMAS[name])
+            df = self._loaders[name]()
+            if df.schema != INPUT_SCHEMAS[name]:
+                df = conform(df, INPUT_SCHEMAS[name])
+            self._frames[name] = df
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
