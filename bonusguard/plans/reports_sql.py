@@ -8,6 +8,8 @@ lookup) so that tests compare two independent formulations.
 
 from __future__ import annotations
 
+import re
+
 # Shared definitions: usable plans, runs with week bounds, period flags, latest verdicts
 # and the full review chain.
 _REPORT_BASE = """
@@ -456,3 +458,48 @@ JOIN (
  AND c.driver_ext_id IS NOT DISTINCT FROM p.driver_ext_id
 """
 )
+
+
+def _prefixed(sql: str, prefix: str) -> str:
+    """The shared definitions with every CTE renamed `<prefix><name>`, so two versions of
+    them can live in one statement. Only definitions and FROM/JOIN references are renamed
+    (some CTE names are also column names)."""
+    names = re.findall(r"(?:^|WITH\s+|,\s*\n)(\w+) AS \(", sql, flags=re.MULTILINE)
+    for name in set(names):
+        sql = re.sub(rf"(?m)(^|WITH\s+|,\s*\n)({name}) AS \(", rf"\g<1>{prefix}\g<2> AS (", sql)
+        # A reference without an alias of its own keeps the old name as its alias.
+        sql = re.sub(
+            rf"\b(FROM|JOIN)(\s+){name}\b(?=\s*(?:ON|WHERE|GROUP|UNION|\)|$))",
+            rf"\g<1>\g<2>{prefix}{name} {name}",
+            sql,
+            flags=re.MULTILINE,
+        )
+        sql = re.sub(rf"\b(FROM|JOIN)(\s+){name}\b(?! {name}\b)", rf"\g<1>\g<2>{prefix}{name}", sql)
+    return sql
+
+
+SUMMARY_CHANGES_SINCE_SQL = (
+    _REPORT_BASE.rstrip()
+    + ",\n"
+    + _prefixed(_REPORT_BASE_AS_OF, "old_").replace("\nWITH ", "\n", 1).rstrip()
+    + """
+SELECT coalesce(n.city_id, o.city_id) AS city_id, coalesce(n.iso_year, o.iso_year) AS iso_year,
+       coalesce(n.iso_week, o.iso_week) AS iso_week,
+       CASE WHEN n.city_id IS NULL THEN o.driver_ext_id ELSE n.driver_ext_id END AS driver_ext_id,
+       CASE WHEN o.city_id IS NULL THEN 'added' WHEN n.city_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CAST(o.bonus_awarded AS BIGINT) AS old_bonus, CAST(n.bonus_awarded AS BIGINT) AS new_bonus,
+       CAST(o.bonus_awarded - o.net_bonus AS BIGINT) AS old_clawback,
+       CAST(n.bonus_awarded - n.net_bonus AS BIGINT) AS new_clawback,
+       CAST(o.flagged_trips AS BIGINT) AS old_flagged, CAST(n.flagged_trips AS BIGINT) AS new_flagged
+FROM paid n
+FULL JOIN old_paid o
+  ON n.city_id = o.city_id AND n.iso_year = o.iso_year AND n.iso_week = o.iso_week
+ AND n.driver_ext_id IS NOT DISTINCT FROM o.driver_ext_id
+WHERE o.city_id IS NULL OR n.city_id IS NULL
+   OR (n.driver_id, n.successful_trips, n.flagged_trips, n.verified_trips, n.confirmed_fraud_trips, n.net_trips,
+       n.bonus_awarded, n.net_bonus)
+      IS DISTINCT FROM
+      (o.driver_id, o.successful_trips, o.flagged_trips, o.verified_trips, o.confirmed_fraud_trips, o.net_trips,
+       o.bonus_awarded, o.net_bonus)
+"""
+)

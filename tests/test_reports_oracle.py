@@ -55,6 +55,7 @@ def test_published_tables_match_reference_sql(spark, odd, name, sql):
 
 MORE = [
     ("summary_as_of", "history", reports_sql.SUMMARY_AS_OF_SQL),
+    ("summary_changes_since", "history", reports_sql.SUMMARY_CHANGES_SINCE_SQL),
     ("late_arrival_runs", "publish", reports_sql.LATE_ARRIVAL_RUNS_SQL),
     ("incremental_report_refresh", "publish", reports_sql.INCREMENTAL_REPORT_REFRESH_SQL),
     ("city_week_report_entry", "publish", reports_sql.CITY_WEEK_REPORT_ENTRY_SQL),
