@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from bonusguard.functions.calendar import iso_week_monday, iso_week_valid
 from bonusguard.functions.ids import normalize_driver_id
 from bonusguard.functions.time import hours_between
+from bonusguard.session import shared_dir
 
 # Pseudo-count pulling a driver's confirmation rate towards the overall rate.
 ENCODING_STRENGTH = 5.0
@@ -91,7 +92,14 @@ def verdict_features(fraud_orders: DataFrame, trips: DataFrame, labels: DataFram
 
 
 def verdict_prediction(features: DataFrame) -> DataFrame:
-    """Fit a logistic regression on labelled non-holdout trips and score every trip."""
+    """Fit a logistic regression on labelled non-holdout trips and score every trip.
+
+    The features are checkpointed to the shared folder first: the encoders, the
+    regression's passes and the scoring all read them, and would otherwise each recompute
+    the joins over the fact tables.
+    """
+    shared_dir(features.sparkSession)
+    features = features.checkpoint()
     train = features.filter(~F.col("holdout") & F.col("label").isNotNull()).withColumn(
         "y", F.col("label").cast("double")
     )
@@ -173,7 +181,10 @@ def counter_forecast_frame(counter_history: DataFrame) -> DataFrame:
 
 def counter_final_forecast(frame: DataFrame) -> DataFrame:
     """Fit a log-linear regression on weeks other than the two latest and forecast the
-    final counter of every week from its early snapshot and the previous week."""
+    final counter of every week from its early snapshot and the previous week. The frame
+    is checkpointed once, since fitting and forecasting both read it."""
+    shared_dir(frame.sparkSession)
+    frame = frame.checkpoint()
     weeks = frame.select("year", "week").distinct().orderBy(F.desc("year"), F.desc("week")).limit(2)
     marked = frame.join(weeks.withColumn("holdout", F.lit(True)), ["year", "week"], "left").withColumn(
         "holdout", F.coalesce(F.col("holdout"), F.lit(False))
