@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bonusguard.functions.calendar import iso_week_valid, next_monday_start
-from bonusguard.functions.time import whole_hours_between
+from bonusguard.functions.time import epoch_micros, whole_hours_between
 from bonusguard.operators.bonus import valid_plans
 from bonusguard.sources.schemas import RUN_KEY
 
@@ -90,19 +90,40 @@ def counter_corrections(counter_history: DataFrame) -> DataFrame:
 
     Group: (driver_id, city, year, week). The previous value of a snapshot is the largest
     counter among the group's snapshots at the greatest `update_ts` strictly earlier than
-    its own. Copies and equal timestamps are first folded to one row per timestamp (keeping
-    the largest counter), so the window only orders distinct times.
+    its own. Copies and equal timestamps are first folded to one row per timestamp
+    (keeping the largest counter). The ordering is then split by hour so no single task
+    orders a whole group: inside an hour, the previous timestamp comes from a lag over that
+    hour's rows; the first timestamp of an hour takes the last one of the group's previous
+    non-empty hour, from a lag over the group's hours (one row per hour with snapshots).
     """
     group = ["driver_id", "launch_region_id", "year", "week"]
     rows = counter_history.filter(
         F.col("update_ts").isNotNull() & F.col("successful_order_counter").isNotNull()
     ).select(*group, "update_ts", "successful_order_counter")
-    per_time = rows.groupBy(*group, "update_ts").agg(F.max("successful_order_counter").alias("top_counter"))
-    order = Window.partitionBy(*group).orderBy("update_ts")
-    previous = per_time.select(*group, "update_ts", F.lag("top_counter").over(order).alias("previous_counter"))
-    distinct_rows = rows.distinct()
+    per_time = (
+        rows.groupBy(*group, "update_ts")
+        .agg(F.max("successful_order_counter").alias("top_counter"))
+        .withColumn("hour", F.floor(epoch_micros(F.col("update_ts")) / F.lit(3_600_000_000)))
+    )
+    within_hour = Window.partitionBy(*group, "hour").orderBy("update_ts")
+    hours = Window.partitionBy(*group).orderBy("hour")
+    hour_ends = (
+        per_time.groupBy(*group, "hour")
+        .agg(F.max(F.struct("update_ts", "top_counter")).alias("last"))
+        .select(*group, "hour", F.lag(F.col("last.top_counter")).over(hours).alias("previous_hour_counter"))
+    )
+    previous = (
+        per_time.withColumn("previous_in_hour", F.lag("top_counter").over(within_hour))
+        .join(hour_ends, [*group, "hour"])
+        .select(
+            *group,
+            "update_ts",
+            F.coalesce("previous_in_hour", "previous_hour_counter").alias("previous_counter"),
+        )
+    )
     return (
-        distinct_rows.join(previous, group + ["update_ts"])
+        rows.distinct()
+        .join(previous, group + ["update_ts"])
         .filter(F.col("successful_order_counter") < F.col("previous_counter"))
         .select(
             *group,
