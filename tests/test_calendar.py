@@ -19,8 +19,8 @@ from bonusguard.functions.ids import digits_key, driver_id_value, normalize_driv
 
 
 def test_week_bounds_and_validity_match_python_for_many_years(spark):
-    weeks = spark.range(1990, 2041).select(F.col("id").cast("int").alias("y")).crossJoin(
-        spark.range(0, 55).select(F.col("id").cast("int").alias("w"))
+    weeks = spark.range(1990, 2041).select(
+        F.col("id").cast("int").alias("y"), F.explode(F.sequence(F.lit(0), F.lit(54))).alias("w")
     )
     monday = iso_week_monday(F.col("y"), F.col("w"))
     rows = weeks.select("y", "w", yyyymmdd(monday).alias("d"), iso_week_valid(F.col("y"), F.col("w")).alias("ok"))
