@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -48,9 +49,24 @@ class ReportTable:
         df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
         return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
+    @staticmethod
+    def _covering(keys: list) -> Column:
+        """A partition filter covering the run keys `keys`: every key column within the
+        values the keys use. It selects a superset of the runs (a join narrows it), and
+        lets Spark skip the files of every other partition."""
+        if not keys:
+            return F.lit(False)
+        return reduce(lambda a, b: a & b, [F.col(k).isin(sorted({row[k] for row in keys})) for k in RUN_KEY])
+
+    def _keys(self, runs: DataFrame) -> tuple[list, DataFrame]:
+        """The distinct run keys of `runs`, collected (runs are few), and as a DataFrame."""
+        keys = runs.select(*RUN_KEY).distinct().collect()
+        return keys, self.spark.createDataFrame(keys, runs.select(*RUN_KEY).schema)
+
     def read_runs(self, runs: DataFrame) -> DataFrame:
-        """The rows of the given runs."""
-        return self.read().join(runs.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
+        """The rows of the given runs, reading only their partitions."""
+        keys, keyed = self._keys(runs)
+        return self.read().filter(self._covering(keys)).join(keyed, RUN_KEY, "left_semi")
 
     def _partition_path(self, run: dict) -> str:
         return os.path.join(self.path, *[f"{k}={run[k]}" for k in RUN_KEY])
@@ -66,12 +82,11 @@ class ReportTable:
         self.ensure()
         rows = rows.select(*[f.name for f in self.schema.fields]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            keys, keyed = self._keys(runs)
             present = rows.select(*RUN_KEY).distinct()
-            stored = self.read().select(*RUN_KEY).distinct()
+            stored = self.read().filter(self._covering(keys)).select(*RUN_KEY).distinct()
             emptied = (
-                runs.select(*RUN_KEY)
-                .distinct()
-                .join(present, RUN_KEY, "left_anti")
+                keyed.join(present, RUN_KEY, "left_anti")
                 .join(stored, RUN_KEY, "left_semi")
                 .collect()
             )
