@@ -74,3 +74,14 @@ def test_load_time_cutoff_reaches_the_scans(spark, sf001):
     pushed = [line for line in _plan(df).splitlines() if "PushedFilters" in line]
     assert any("flagged_ts" in line for line in pushed)
     assert any("created_ts" in line for line in pushed)
+
+
+def test_top_k_per_run_is_trimmed_before_the_shuffle(spark, sf001):
+    plan = _plan(reports.top_clawback_drivers(spark, sf001))
+    assert plan.count("WindowGroupLimit") >= 2  # a partial limit before the exchange, a final one after
+
+
+def test_latest_per_key_is_an_aggregate_not_a_window(spark, sf001):
+    for df in (reports.latest_snapshot(spark, sf001), reports.latest_resolution(spark, sf001)):
+        plan = _plan(df)
+        assert "Window" not in plan and "Aggregate" in plan
