@@ -141,8 +141,12 @@ def city_week_report_entry(
     return publish_runs(t, runs, _targets(spark, targets))
 
 
+# Load time used when the inputs hold no timed row at all.
+_NO_LOADS = dt.datetime(1970, 1, 1)
+
+
 def latest_load_time(t: Tables) -> dt.datetime:
-    """The newest load time over the timed inputs."""
+    """The newest load time over the timed inputs (1970-01-01 when there is none)."""
     loads = [
         t.counter_history.select(F.max("update_ts").alias("ts")),
         t.fraud_orders.select(F.max("flagged_ts").alias("ts")),
@@ -152,7 +156,7 @@ def latest_load_time(t: Tables) -> dt.datetime:
     union = loads[0]
     for df in loads[1:]:
         union = union.unionByName(df)
-    return union.agg(F.max("ts")).first()[0]
+    return union.agg(F.max("ts")).first()[0] or _NO_LOADS
 
 
 def default_cutoff(t: Tables) -> dt.datetime:

@@ -108,6 +108,8 @@ def append_load(rows: DataFrame, target: str) -> DataFrame:
     """Append `rows` to the side table at `target` under a new `load_id` partition and
     return this load's rows as read back. Earlier loads are kept as they are."""
     load_id = uuid.uuid4().hex
-    rows.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id").parquet(target)
-    stored = rows.sparkSession.read.parquet(target)
+    tagged = rows.withColumn("load_id", F.lit(load_id))
+    tagged.write.mode("append").partitionBy("load_id").parquet(target)
+    # Read with the known schema: a load without rows leaves no file to infer it from.
+    stored = rows.sparkSession.read.schema(tagged.schema).option("basePath", target).parquet(target)
     return stored.filter(F.col("load_id") == load_id).select(*rows.columns)

@@ -64,3 +64,18 @@ def test_rejected_entry_request_writes_nothing(spark, sf001):
     import os
 
     assert not os.path.exists(targets.summary)
+
+
+def test_jobs_run_on_empty_inputs(spark, tmp_path):
+    from bonusguard.sources.schemas import INPUT_SCHEMAS
+
+    # Every input present but empty.
+    for name, schema in INPUT_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    source = str(tmp_path)
+    targets = publish.ReportTargets.under(str(tmp_path / "out"))
+    assert publish.weekly_fraud_report(spark, source, targets).count() == 0
+    assert publish.incremental_report_refresh(spark, source, targets=targets).count() == 0
+    assert publish.late_arrival_runs(spark, source).count() == 0
+    assert history.summary_changes_since(spark, source).count() == 0
+    assert reports.fraud_summary(spark, source).count() == 0

@@ -63,3 +63,15 @@ def test_detail_rows_are_sorted_by_driver_descending_within_a_run(spark):
     table.replace_runs(_rows(spark, rows), _runs(spark, [(1, 2026, 41)]))
     stored = spark.read.parquet(f"{path}/city_id=1/iso_year=2026/iso_week=41").collect()
     assert [(int(r.driver_id), r.order_id) for r in stored] == [(9, 1), (9, 2), (5, 3), (3, 1), (1, 7)]
+
+
+def test_side_table_load_without_rows_reads_back_empty(spark):
+    from bonusguard.sources.report_tables import append_load
+
+    target = tempfile.mkdtemp(prefix="side-table-")
+    first = append_load(spark.createDataFrame([(1, "bad_date")], "id long, reason string"), target)
+    assert [tuple(r) for r in first.collect()] == [(1, "bad_date")]
+    empty = append_load(spark.createDataFrame([], "id long, reason string"), target)
+    assert empty.count() == 0
+    fresh = append_load(spark.createDataFrame([], "id long, reason string"), tempfile.mkdtemp(prefix="side-table-"))
+    assert fresh.count() == 0
