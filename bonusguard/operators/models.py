@@ -103,6 +103,9 @@ def verdict_prediction(features: DataFrame) -> DataFrame:
     train = features.filter(~F.col("holdout") & F.col("label").isNotNull()).withColumn(
         "y", F.col("label").cast("double")
     )
+    if train.limit(1).count() == 0:
+        # Nothing decided to learn from: every trip gets the uninformed score.
+        return features.select("order_id", "label", "holdout", F.lit(0.5).alias("fraud_probability"))
     pipeline = Pipeline(
         stages=[
             StringIndexer(
@@ -199,16 +202,23 @@ def counter_final_forecast(frame: DataFrame) -> DataFrame:
         F.col("previous_actual").isNull().cast("double").alias("no_previous"),
         F.log1p("actual").alias("log_actual"),
     )
-    assembler = VectorAssembler(inputCols=["log_early", "log_span", "log_previous", "no_previous"], outputCol="x")
-    model = Pipeline(
-        stages=[assembler, LinearRegression(featuresCol="x", labelCol="log_actual", regParam=0.001)]
-    ).fit(features.filter(~F.col("holdout")))
-    return model.transform(features).select(
+    columns = [
         "driver_id",
         F.col("launch_region_id").alias("city_id"),
         F.col("year").alias("iso_year"),
         F.col("week").alias("iso_week"),
         F.col("actual").cast("bigint").alias("actual"),
         "holdout",
-        F.greatest(F.expm1(F.col("prediction")), F.lit(0.0)).alias("forecast"),
+    ]
+    training = features.filter(~F.col("holdout"))
+    if training.limit(1).count() == 0:
+        # No earlier weeks to fit on: extrapolate the early counter over the whole week.
+        naive = F.col("early_counter") * 168.0 / F.col("early_hours")
+        return features.select(*columns, F.greatest(naive, F.lit(0.0)).cast("double").alias("forecast"))
+    assembler = VectorAssembler(inputCols=["log_early", "log_span", "log_previous", "no_previous"], outputCol="x")
+    model = Pipeline(
+        stages=[assembler, LinearRegression(featuresCol="x", labelCol="log_actual", regParam=0.001)]
+    ).fit(training)
+    return model.transform(features).select(
+        *columns, F.greatest(F.expm1(F.col("prediction")), F.lit(0.0)).alias("forecast")
     )

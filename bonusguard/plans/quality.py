@@ -112,8 +112,9 @@ def review_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_flag_load(fraud_orders: DataFrame) -> dt.datetime:
-    """The most recent flag load time: the default moment for backlog ages."""
-    return fraud_orders.agg(F.max("flagged_ts")).first()[0]
+    """The most recent flag load time: the default moment for backlog ages (1970-01-01
+    when there are no flags)."""
+    return fraud_orders.agg(F.max("flagged_ts")).first()[0] or dt.datetime(1970, 1, 1)
 
 
 def review_backlog(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
