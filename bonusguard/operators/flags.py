@@ -92,29 +92,25 @@ def driver_id_spelling_variants(fraud_orders: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_reason(cities: DataFrame):
-    """Returns a function adding `reason` to flag rows: the first failed check, NULL if
-    the row passes. Checks: bad driver text, no city, unknown city, date not a real day."""
-
-    def add_reason(fraud_orders: DataFrame) -> DataFrame:
-        known = cities.select(F.col("city_id").alias("known_city"))
-        joined = fraud_orders.join(known, fraud_orders["launch_region_id"] == known["known_city"], "left")
-        reason = (
-            F.when(F.col("driver_id").isNotNull() & normalize_driver_id(F.col("driver_id")).isNull(), "bad_driver_id")
-            .when(F.col("launch_region_id").isNull(), "no_city")
-            .when(F.col("known_city").isNull(), "unknown_city")
-            .when(date_from_yyyymmdd(F.col("date")).isNull(), "bad_date")
-        )
-        return joined.withColumn("reason", reason).drop("known_city")
-
-    return add_reason
+def with_quarantine_reason(fraud_orders: DataFrame, cities: DataFrame) -> DataFrame:
+    """Flag rows with `reason`: the first failed check, NULL if the row passes. Checks: bad
+    driver text, no city, unknown city, date not a real day."""
+    known = cities.select(F.col("city_id").alias("known_city"))
+    joined = fraud_orders.join(known, fraud_orders["launch_region_id"] == known["known_city"], "left")
+    reason = (
+        F.when(F.col("driver_id").isNotNull() & normalize_driver_id(F.col("driver_id")).isNull(), "bad_driver_id")
+        .when(F.col("launch_region_id").isNull(), "no_city")
+        .when(F.col("known_city").isNull(), "unknown_city")
+        .when(date_from_yyyymmdd(F.col("date")).isNull(), "bad_date")
+    )
+    return joined.withColumn("reason", reason).drop("known_city")
 
 
 def flag_quarantine(fraud_orders: DataFrame, cities: DataFrame) -> DataFrame:
     """Flag rows that cannot be attributed to a driver, a known city or a calendar day,
     with the first reason that applies. Copies are kept."""
     return (
-        quarantine_reason(cities)(fraud_orders)
+        with_quarantine_reason(fraud_orders, cities)
         .filter(F.col("reason").isNotNull())
         .select("id", "driver_id", "date", "launch_region_id", "state", "flagged_ts", "reason")
     )
