@@ -13,7 +13,6 @@ import logging
 import os
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +22,7 @@ from bonusguard.functions.calendar import iso_week_valid
 from bonusguard.operators import runs as run_ops
 from bonusguard.operators.flags import flags_by_week
 from bonusguard.operators.reports import FraudReport
-from bonusguard.session import new_work_dir
+from bonusguard.session import new_work_dir, path_exists
 from bonusguard.sources.report_tables import ReportTable, append_load
 from bonusguard.sources.schemas import DETAIL_SCHEMA, INPUT_SCHEMAS, RUN_KEY, SUMMARY_SCHEMA
 from bonusguard.sources.tables import Tables
@@ -230,10 +229,9 @@ _STATE_SCHEMA = T.StructType([T.StructField("cutoff", T.TimestampNTZType())])
 
 def _recorded_cutoff(spark: SparkSession, state_path: str) -> dt.datetime | None:
     """The newest cutoff recorded at `state_path` (an append-only log), if any."""
-    try:
-        row = spark.read.schema(_STATE_SCHEMA).parquet(state_path).agg(F.max("cutoff")).first()
-    except AnalysisException:
+    if not path_exists(spark, state_path):
         return None
+    row = spark.read.schema(_STATE_SCHEMA).parquet(state_path).agg(F.max("cutoff")).first()
     return row[0] if row else None
 
 

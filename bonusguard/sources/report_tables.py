@@ -19,11 +19,11 @@ import uuid
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bonusguard.session import path_exists
 from bonusguard.sources.schemas import RUN_KEY
 
 
@@ -39,9 +39,7 @@ class ReportTable:
 
     def ensure(self) -> None:
         """Create the table (an empty folder with its schema) if it does not exist yet."""
-        try:
-            self.spark.read.schema(self.schema).parquet(self.path).limit(0).collect()
-        except AnalysisException:
+        if not path_exists(self.spark, self.path):
             self.spark.createDataFrame([], self.schema).write.mode("append").partitionBy(*RUN_KEY).parquet(self.path)
 
     def read(self) -> DataFrame:
