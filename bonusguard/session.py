@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins from measured sizes
 # (broadcasting only sides under the threshold, sort-merge otherwise), splits skewed
@@ -57,6 +57,26 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), "bonusguard", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` once as a Parquet table under the shared folder and read it back.
+
+    Cuts the lineage: later steps and lost executors reread the table instead of
+    recomputing it. Use `discard` once nothing reads it any more.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that `store` made in this process."""
+    spark = table.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table.stored_at)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists on its file system (any Hadoop-supported store)."""
     jvm = spark.sparkContext._jvm
