@@ -21,9 +21,9 @@ def in_blocks(members: DataFrame, group: str, weight: Column, most_weight: int,
 
     Chunks hold about `most_weight` of summed weight and `most_members` rows. A member comes
     once per block it takes part in: side 0 and 1 are compared with each other, side 2 with
-    itself.
+    itself. Groups of one member are left out.
     """
-    sizes = members.groupBy(group).agg(F.sum(weight).alias("w"), F.count("*").alias("m"))
+    sizes = members.groupBy(group).agg(F.sum(weight).alias("w"), F.count("*").alias("m")).filter("m > 1")
     sizes = sizes.select(group, "w", F.greatest(F.ceil(F.col("w") / most_weight), F.ceil(F.col("m") / most_members)).cast("int").alias("chunks"))
     total = sizes.filter("chunks = 1").agg(F.sum("w")).first()[0] or 0
     shared = max(1, -(-2 * int(total) // most_weight))
@@ -57,31 +57,38 @@ def roots(linked: np.ndarray) -> np.ndarray:
     return root
 
 
-def linked_counts(
-    blocks: DataFrame, id_type: str, compare: Callable[[pd.DataFrame, pd.DataFrame], np.ndarray]
-) -> DataFrame:
+def linked_counts(blocks: DataFrame, id_type: str, compare: Callable[[dict, dict], np.ndarray]) -> DataFrame:
     """Run `compare(left, right)`, a boolean matrix, on every block of `in_blocks`.
 
-    Returns id, links (summed copies of the other members linked to it in this block) and
-    root (a member it reaches in this block, the same for all that reach each other).
+    Both sides come as a dictionary of column arrays. Returns id, links (summed copies of
+    the other members linked to it in this block) and root (a member it reaches in this
+    block, the same for all that reach each other). Members without a link have no row.
     """
 
-    def within(g: pd.DataFrame) -> pd.DataFrame:
-        g = g.sort_values("id", ignore_index=True)
-        copies, ids = g["copies"].to_numpy(), g["id"].to_numpy()
-        if g["side"].iloc[0] == 2:
+    def within(g: dict) -> tuple[np.ndarray, np.ndarray]:
+        if g["side"][0] == 2:
             linked = compare(g, g)
             np.fill_diagonal(linked, False)
-            return pd.DataFrame({"id": ids, "links": linked @ copies, "root": ids[roots(linked)]})
-        left = (g["side"] == 0).to_numpy()
-        if left.all() or not left.any():
-            return pd.DataFrame({"id": ids, "links": 0, "root": ids})
-        linked = np.zeros((len(g), len(g)), bool)
-        linked[np.ix_(left, ~left)] = compare(g[left], g[~left])
-        linked |= linked.T
-        return pd.DataFrame({"id": ids, "links": linked @ copies, "root": ids[roots(linked)]})
+        else:
+            linked = np.zeros((len(g["id"]),) * 2, bool)
+            left = g["side"] == 0
+            if left.any() and not left.all():
+                linked[np.ix_(left, ~left)] = compare({c: v[left] for c, v in g.items()}, {c: v[~left] for c, v in g.items()})
+                linked |= linked.T
+        if not linked.any():
+            return np.zeros(len(linked), np.int64), np.arange(len(linked))
+        return linked @ g["copies"], roots(linked)
 
-    def block(g: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat([within(x) for _, x in g.groupby("grp", sort=False)])
+    def block(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values(["grp", "id"], ignore_index=True)
+        columns = {c: frame[c].to_numpy() for c in frame}
+        cuts = np.flatnonzero(np.r_[True, columns["grp"][1:] != columns["grp"][:-1], True])
+        links, root = np.zeros(len(frame), np.int64), np.arange(len(frame))
+        for a, b in zip(cuts, cuts[1:]):
+            if b - a > 1:
+                links[a:b], near = within({c: v[a:b] for c, v in columns.items()})
+                root[a:b] = near + a
+        ids = columns["id"]
+        return pd.DataFrame({"id": ids, "links": links, "root": ids[root]})[links > 0]
 
     return blocks.groupBy("block").applyInPandas(block, f"id {id_type}, links bigint, root {id_type}")

@@ -16,7 +16,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +71,7 @@ def ngram_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordB
             )
 
 
-def similar(left: pd.DataFrame, right: pd.DataFrame, threshold: float) -> np.ndarray:
+def similar(left: dict, right: dict, threshold: float) -> np.ndarray:
     """Which texts of two blocks have n-gram sets of Jaccard similarity >= threshold."""
     grams = [np.frombuffer(b, np.uint64) for side in (left, right) for b in side["grams"]]
     sizes = np.array([len(g) for g in grams])
@@ -85,7 +84,7 @@ def similar(left: pd.DataFrame, right: pd.DataFrame, threshold: float) -> np.nda
     row, column = row[keep], number[column[keep]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    n, common, slab = len(left), np.full((len(left), len(right)), np.count_nonzero(uses == len(grams)), np.float32), 2048
+    n, common, slab = len(left["id"]), np.full((len(left["id"]), len(right["id"])), np.count_nonzero(uses == len(grams)), np.float32), 2048
     for start in range(0, int(wanted.sum()), slab):
         a, b = np.searchsorted(column, [start, start + slab])
         has = np.zeros((len(grams), slab), np.float32)
@@ -128,9 +127,7 @@ def jaccard_join(
         "ngram-sets",
     )
     blocks = in_blocks(sets, "grp", F.col("n"), BLOCK_NGRAMS, BLOCK_TEXTS)
-    found = store(
-        linked_counts(blocks, kind, lambda a, b: similar(a, b, similarity)), "links"
-    )
+    found = store(linked_counts(blocks, kind, lambda a, b: similar(a, b, similarity)), "links")
     classes = connected_components(found.filter("root != id").select(F.col("id").alias("src"), F.col("root").alias("dst")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     per_text = links.join(classes.withColumnRenamed("node", "id"), "id", "left").select(F.col("id").alias("first"), "links", "component")
