@@ -7,12 +7,14 @@
    text is repeated. This collapses groups of copies of any size before the next step.
 3. Suffix arrays. The different surroundings of an anchor meet in one shard, where a suffix
    array (Larsson-Sadakane refinement) and common prefixes (Kasai) find every repeated
-   string. An anchor with very many surroundings is spread over several shards.
+   string. Surroundings that share too short a stretch with any other are left out first.
+   An anchor with very many surroundings is spread over several shards.
 4. The repeated stretches of each document are merged and cut out.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +29,8 @@ from bonusguard.session import store
 
 # Bytes of text in one side of a shard.
 SHARD_BYTES = 3_000_000
+# Stretches around an anchor by which surroundings are matched before the search.
+STRETCHES = 8
 
 
 def sliding(op: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
@@ -38,7 +42,8 @@ def sliding(op: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchors(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator[pa.RecordBatch]:
-    """Position and hash of each text's anchors, with the hash of their surroundings."""
+    """Position and hash of each text's anchors, and their surroundings: from the start of the
+    first to the end of the last window that has this anchor, with a hash of that text."""
     width = length - gram + 1
     for batch in batches:
         for first, data, offsets in text_chunks(batch.column("text")):
@@ -46,23 +51,26 @@ def anchors(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterat
             np.cumsum((data + np.uint64(1)) * powers(BASE, len(data)), out=sums[1:])
             inverse = powers(BASE_INVERSE, len(data) + 1)
             grams = mix((sums[gram:] - sums[:-gram]) * inverse[: len(data) - gram + 1]) if len(data) >= gram else sums[:0]
-            short = (grams >> np.uint64(32)).astype(np.uint32)
-            found = []
-            for a, b in zip(offsets, offsets[1:]):
+            # Of equal hashes in a window the last counts: positions break ties from the right.
+            low = np.uint64(0xFFFFFFFF)
+            ranked = (grams & ~low) | (low - np.arange(len(grams), dtype=np.uint64))
+            rows, found = [], []
+            for row, (a, b) in enumerate(zip(offsets, offsets[1:])):
                 if b - a >= length:
-                    own = short[a : b - gram + 1]
-                    lowest = np.pad(sliding(np.minimum, own, width), width - 1)
-                    at = np.flatnonzero(sliding(np.maximum, lowest, width) == own) + a
-                    found.append((at, np.maximum(a, at + gram - length), np.minimum(b, at + length)))
-                else:
-                    found.append((np.zeros(0, np.int64),) * 3)
-            row = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
-            at, start, end = (np.concatenate([x[i] for x in found]).astype(np.int64) for i in range(3))
+                    at = (low - (sliding(np.minimum, ranked[a : b - gram + 1], width) & low)).astype(np.int64)
+                    runs = np.flatnonzero(np.r_[True, at[1:] != at[:-1], True])
+                    found.append(np.stack([at[runs[:-1]], runs[:-1] + a, runs[1:] - 1 + a + length]))
+                    rows.append(np.full(len(runs) - 1, row))
+            row = np.concatenate([*rows, np.zeros(0, np.int64)])
+            at, start, end = np.concatenate([*found, np.zeros((3, 0), np.int64)], axis=1)
             around = mix((sums[end] - sums[start]) * inverse[start] + (at - start).astype(np.uint64) * BASE + (end - at).astype(np.uint64))
-            ids = batch.column("id").slice(first, len(found)).take(pa.array(row))
+            ids = batch.column("id").slice(first, len(offsets) - 1).take(pa.array(row))
             base = offsets[row]
-            columns = [ids, *(pa.array(x) for x in (start - base, end - base, grams[at].view(np.int64), around.view(np.int64)))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "start", "end", "anchor", "around"])
+            places = (pa.array((x - base).astype(np.int32)) for x in (at, start, end))
+            yield pa.RecordBatch.from_arrays(
+                [ids, *places, pa.array(grams[at].view(np.int64)), pa.array(around.view(np.int64))],
+                ["id", "at", "start", "end", "anchor", "around"],
+            )
 
 
 def suffix_array(symbols: np.ndarray, ends: np.ndarray, segment: np.ndarray) -> np.ndarray:
@@ -78,7 +86,7 @@ def suffix_array(symbols: np.ndarray, ends: np.ndarray, segment: np.ndarray) ->
     key = np.zeros(n, np.int64)
     for i in range(7):
         key = (key << 9) | np.where(place + i <= ends, padded[i : i + n], 0)
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     rank = np.zeros(n, np.int64)
 
     def ranked(slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -93,7 +101,7 @@ def suffix_array(symbols: np.ndarray, ends: np.ndarray, segment: np.ndarray) ->
         follow = members + step
         inside = follow < ends[members]
         key = (rank[members] << 32) + np.where(inside, rank[np.where(inside, follow, 0)] + n, segment[members])
-        by = np.argsort(key, kind="stable")
+        by = np.argsort(key)
         order[open_slots] = members[by]
         open_slots, step = ranked(open_slots, key[by]), 2 * step
     return order
@@ -149,14 +157,22 @@ def repeats(frame: pd.DataFrame, length: int) -> pd.DataFrame:
     return pd.DataFrame({"id": frame["doc"].to_numpy()[own], "start": a + base, "end": b - 1 + length + base})
 
 
-def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def segments(batches: Iterator[pd.DataFrame], length: int, gram: int) -> Iterator[pd.DataFrame]:
+    """The text around each wanted anchor, and hashes of stretches that span the anchor.
+
+    Two equal strings of `length` around an anchor have `length - gram` further bytes in
+    common, left and right of it. Whatever the split, they share one of these stretches.
+    """
+    step = (length - gram + 1) // STRETCHES
     for frame in batches:
-        rows = [
-            (x["key"], x["anchor"], doc, x["start"], bytes(text[x["start"] : x["end"]]))
-            for doc, text, wanted in zip(frame["id"], frame["text"], frame["wanted"])
-            for x in wanted
-        ]
-        yield pd.DataFrame(rows, columns=["id", "anchor", "doc", "start", "bytes"])
+        rows = []
+        for doc, text, wanted in zip(frame["id"], frame["text"], frame["wanted"]):
+            for x in wanted:
+                at, start, end = x["at"], x["start"], x["end"]
+                spans = ((at - j * step, at + gram + (STRETCHES - 1 - j) * step) for j in range(STRETCHES))
+                keys = [zlib.crc32(text[a:b]) << 3 | j for j, (a, b) in enumerate(spans) if a >= start and b <= end]
+                rows.append((x["key"], x["anchor"], doc, start, text[start:end], keys))
+        yield pd.DataFrame(rows, columns=["id", "anchor", "doc", "start", "bytes", "keys"])
 
 
 def merged(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -202,27 +218,33 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", length: int =
     gram = min(32, max(1, length // 2))
     found = store(
         texts.mapInArrow(
-            lambda it: anchors(it, length, gram), f"id {kind}, start bigint, end bigint, anchor bigint, around bigint"
+            lambda it: anchors(it, length, gram), f"id {kind}, at int, start int, end int, anchor bigint, around bigint"
         ),
         "anchors",
     )
     kinds = store(
-        found.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("id", "start", "end")).alias("at")),
+        found.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("id", "at", "start", "end")).alias("first")),
         "anchor-surroundings",
     )
-    equal = found.join(kinds.filter("n > 1").select("anchor", "around"), ["anchor", "around"]).select("id", "start", "end")
+    equal = found.join(kinds.filter("n > 1").select("anchor", "around"), ["anchor", "around"]).select("id", F.col("start").cast("long"), F.col("end").cast("long"))
     varied = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("anchor")
     wanted = (
         kinds.join(varied, "anchor")
-        .select(F.col("at.id").alias("id"), F.struct(F.xxhash64("anchor", "around").alias("key"), "anchor", "at.start", "at.end").alias("w"))
+        .select(F.col("first.id").alias("id"), F.struct(F.xxhash64("anchor", "around").alias("key"), "anchor", "first.at", "first.start", "first.end").alias("w"))
         .groupBy("id")
         .agg(F.collect_list("w").alias("wanted"))
     )
     parts = store(
-        texts.join(wanted, "id").mapInPandas(segments, f"id bigint, anchor bigint, doc {kind}, start bigint, bytes binary"),
+        texts.join(wanted, "id").mapInPandas(
+            lambda it: segments(it, length, gram),
+            f"id bigint, anchor bigint, doc {kind}, start bigint, bytes binary, keys array<bigint>",
+        ),
         "segments",
     )
-    shards = in_blocks(parts, "anchor", F.length("bytes"), SHARD_BYTES, SHARD_BYTES)
+    stretches = parts.select("id", F.explode("keys").alias("key"))
+    shared = stretches.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    alike = store(stretches.join(shared, "key").select("id").distinct(), "segments-alike")
+    shards = in_blocks(parts.drop("keys").join(alike, "id", "left_semi"), "anchor", F.length("bytes"), SHARD_BYTES, SHARD_BYTES)
     searched = shards.groupBy("block").applyInPandas(lambda g: repeats(g, length), f"id {kind}, start bigint, end bigint")
     spans = equal.unionByName(searched).distinct().groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return (
