@@ -36,7 +36,7 @@ class Tokenizer(dict):
     other gaps around spaces are encoded whole.
     """
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_words: int = 200_000):
         super().__init__()
         with open(path, "rb") as f:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}

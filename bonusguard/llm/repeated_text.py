@@ -28,7 +28,7 @@ from bonusguard.llm.hashing import BASE, BASE_INVERSE, mix, powers, text_chunks
 from bonusguard.session import store
 
 # Bytes of text in one side of a shard.
-SHARD_BYTES = 3_000_000
+SHARD_BYTES = 1_500_000
 # Stretches around an anchor by which surroundings are matched before the search.
 STRETCHES = 8
 

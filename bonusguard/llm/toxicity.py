@@ -119,26 +119,26 @@ def restore(written: str, model: np.ndarray) -> str:
 class Reader:
     """Turns texts into features, remembering what it has worked out for each word."""
 
-    def __init__(self, model: np.ndarray, most_words: int = 400_000):
+    def __init__(self, model: np.ndarray, most_words: int = 150_000):
         self.model, self.most, self.words = model, most_words, {}
 
     def features(self, word: str) -> tuple[str, ...]:
-        """Beginnings of four to seven letters and the whole of each restored word."""
+        """`work_out`, remembered."""
         found = self.words.get(word)
         if found is None:
-            plain = word.strip("\"'#%&()[]{}<>,.;:?/\\=`^").rstrip("!$*+|@-_~")
-            if len(plain) > 60:
-                restored = ""
-            elif ODD.search(plain):
-                restored = restore(plain, self.model)
-            else:
-                restored = fold(plain)
-            found = tuple(f for w in restored.split() if len(w) > 2 for f in {w + "$", w[:4], w[:5], w[:6], w[:7]})
             if len(self.words) >= self.most:
                 self.words.clear()
-            self.words[word] = found
+            self.words[word] = found = self.work_out(word)
         return found
 
+    def work_out(self, word: str) -> tuple[str, ...]:
+        """Beginnings of four to seven letters and the whole of each restored word."""
+        plain = word.strip("\"'#%&()[]{}<>,.;:?/\\=`^").rstrip("!$*+|@-_~")
+        if len(plain) > 60:
+            return ()
+        restored = restore(plain, self.model) if ODD.search(plain) else fold(plain)
+        return tuple(f for w in restored.split() if len(w) > 2 for f in {w + "$", w[:4], w[:5], w[:6], w[:7]})
+
     def tokens(self, text: str) -> set[str]:
         text = text.lower()
         return {*text.split(), *(m.group() for m in SPACED.finditer(text))}
@@ -194,7 +194,7 @@ def scores(batches: Iterator[pa.RecordBatch], model: np.ndarray, weights: dict[s
             for word in reader.tokens(text.as_py()):
                 weight = word_weight.get(word)
                 if weight is None:
-                    weight = max((weights.get(f, 0.0) for f in reader.features(word)), default=0.0)
+                    weight = max((weights.get(f, 0.0) for f in reader.work_out(word)), default=0.0)
                     if len(word_weight) >= reader.most:
                         word_weight.clear()
                     word_weight[word] = weight
