@@ -23,8 +23,11 @@ def iso_week(d: Column) -> Column:
 
 def iso_week_monday(year: Column, week: Column) -> Column:
     """Monday of ISO week `week` of ISO year `year`: the Monday of the week holding
-    January 4, plus `week - 1` weeks. Defined for any integer week, valid or not."""
-    jan4 = F.make_date(year, F.lit(1), F.lit(4))
+    January 4, plus `week - 1` weeks. NULL for years outside 1-9998 and weeks outside 0-60, whose
+    dates could not be worked out."""
+    possible = year.between(1, 9998) & week.between(0, 60)
+    jan4 = F.make_date(F.when(possible, year), F.lit(1), F.lit(4))
+    week = F.when(possible, week)
     return F.date_add(F.date_sub(jan4, F.weekday(jan4)), (week - 1) * 7)
 
 

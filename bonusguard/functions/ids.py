@@ -17,7 +17,7 @@ def normalize_driver_id(text: Column) -> Column:
     NULL.
     """
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(r"^[0-9]{1,20}$"), trimmed.cast(DRIVER_ID))
+    return F.when(trimmed.rlike(r"^[0-9]{1,20}\z"), trimmed.cast(DRIVER_ID))
 
 
 def driver_id_value(text: Column) -> Column:
@@ -31,7 +31,7 @@ def driver_id_value(text: Column) -> Column:
     trimmed = F.trim(text)
     significant = F.regexp_replace(trimmed, r"^0+(?=[0-9])", "")
     return F.when(
-        trimmed.rlike(r"^[0-9]+$") & (F.length(significant) <= 20),
+        trimmed.rlike(r"^[0-9]+\z") & (F.length(significant) <= 20),
         significant.cast(DRIVER_ID),
     )
 
@@ -44,4 +44,4 @@ def digits_key(text: Column) -> Column:
     input is.
     """
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(r"^[0-9]+$"), F.regexp_replace(trimmed, r"^0+(?=[0-9])", ""))
+    return F.when(trimmed.rlike(r"^[0-9]+\z"), F.regexp_replace(trimmed, r"^0+(?=[0-9])", ""))

@@ -1,6 +1,6 @@
 """Dashboard estimates over long histories: distinct counts, quantiles, heavy hitters.
 
-Distinct counts use HyperLogLog++ (`approx_count_distinct`) and quantiles the
+Distinct counts use a HyperLogLog sketch that is exact for small groups, and quantiles the
 Greenwald-Khanna sketch behind `percentile_approx`; both merge partial sketches per
 partition, so memory per group is fixed however many rows a group holds. Heavy hitters are
 counted exactly: a grouped count per (city, driver) is combined map-side, which is as
@@ -9,20 +9,24 @@ cheap as a sketch here and exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bonusguard.functions.calendar import iso_week, iso_year
 from bonusguard.functions.ids import normalize_driver_id
 from bonusguard.operators.counters import latest_counter_per_driver
 
-# Relative standard deviation of the distinct-count sketch: 1%, so the 5% bound is five
-# standard deviations away.
-DISTINCT_RSD = 0.01
+# log2 of the sketch's buckets; the standard error is about 0.7%.
+SKETCH_BITS = 14
 # Accuracy of the quantile sketch: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
 
 
+def distinct_estimate(column: str) -> Column:
+    """Estimated number of distinct values."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column).cast("string"), SKETCH_BITS)).cast("double")
+
+
 def completed_trips(trips: DataFrame) -> DataFrame:
     """Completed trips with a driver and a city, keyed by the ISO week of creation."""
     day = F.to_date("created_ts")
@@ -41,7 +45,7 @@ def approx_active_drivers(trips: DataFrame) -> DataFrame:
     """Per city and ISO week, estimated distinct drivers with a completed trip, and the
     exact number of completed trip rows."""
     return completed_trips(trips).groupBy("city_id", "iso_year", "iso_week").agg(
-        F.approx_count_distinct("driver_id", DISTINCT_RSD).cast("double").alias("drivers_estimate"),
+        distinct_estimate("driver_id").alias("drivers_estimate"),
         F.count(F.lit(1)).alias("trips"),
     )
 
@@ -54,7 +58,7 @@ def approx_flagged_drivers(flags_by_week: DataFrame) -> DataFrame:
         .filter(F.col("driver").isNotNull())
         .groupBy("city_id", "iso_year", "iso_week")
         .agg(
-            F.approx_count_distinct("driver", DISTINCT_RSD).cast("double").alias("drivers_estimate"),
+            distinct_estimate("driver").alias("drivers_estimate"),
             F.count(F.lit(1)).alias("flags"),
         )
     )

@@ -125,6 +125,7 @@ def flag_driver_mismatch(fraud_orders: DataFrame, trips: DataFrame) -> DataFrame
         "date",
         "launch_region_id",
     ).filter(F.col("flag_driver_id").isNotNull())
+    trips = trips.join(fraud_orders.select("id").distinct(), "id", "left_semi")
     trip_first_driver = trips.groupBy(F.col("id").alias("order_id")).agg(F.min("driver_id").alias("trip_driver_id"))
     trip_pairs = trips.select(F.col("id").alias("p_id"), F.col("driver_id").alias("p_driver")).distinct()
     return (
@@ -140,7 +141,7 @@ def flag_driver_mismatch(fraud_orders: DataFrame, trips: DataFrame) -> DataFrame
 
 def orphan_flags(fraud_orders: DataFrame, trips: DataFrame, fraud_verifies: DataFrame) -> DataFrame:
     """Flagged trip ids with no trip row, with their flag span, city and session count."""
-    trip_ids = trips.select("id").distinct()
+    trip_ids = trips.select("id")
     sessions = (
         fraud_verifies.filter(F.col("order_id").isNotNull())
         .groupBy(F.col("order_id"))

@@ -7,11 +7,11 @@ contribute labels or targets to fitting, encodings or tuning.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,7 +53,8 @@ def verdict_features(fraud_orders: DataFrame, trips: DataFrame, labels: DataFram
         F.min("flagged_ts").alias("first_flagged_ts"),
         F.min(normalize_driver_id(F.col("driver_id"))).alias("flag_driver_id"),
     )
-    trip = trips.groupBy(F.col("id").alias("order_id")).agg(
+    flagged = trips.join(fraud_orders.select("id").distinct(), "id", "left_semi")
+    trip = flagged.groupBy(F.col("id").alias("order_id")).agg(
         F.min("driver_id").alias("trip_driver_id"), F.min("created_ts").alias("created_ts")
     )
     rows = (
@@ -62,7 +63,8 @@ def verdict_features(fraud_orders: DataFrame, trips: DataFrame, labels: DataFram
         .withColumn("holdout", F.col("order_id") % 5 == 0)
         .withColumn("train_label", F.when(~F.col("holdout"), F.col("label")))
     )
-    prior = rows.agg(F.avg("train_label")).first()[0] or 0.0
+    # Strictly between 0 and 1, also when all labels agree or there are none.
+    prior = rows.agg((F.coalesce(F.sum("train_label"), F.lit(0)) + 1) / (F.count("train_label") + 2)).first()[0]
     per_driver = rows.groupBy("trip_driver_id").agg(
         F.sum("train_label").alias("driver_yes"),
         F.count("train_label").alias("driver_labeled"),
@@ -183,9 +185,10 @@ def counter_forecast_frame(counter_history: DataFrame) -> DataFrame:
 
 
 def counter_final_forecast(frame: DataFrame) -> DataFrame:
-    """Fit a log-linear regression on weeks other than the two latest and forecast the
-    final counter of every week from its early snapshot and the previous week. The frame
-    is checkpointed once, since fitting and forecasting both read it."""
+    """Forecast every week's final counter from its early snapshot and the previous week, by
+    a log-linear regression fitted on earlier weeks only. Each week's sums are added up in
+    order of time, so all regressions take one pass. The two latest weeks are marked as
+    holdout. The frame is checkpointed once, since fitting and forecasting both read it."""
     shared_dir(frame.sparkSession)
     frame = frame.checkpoint()
     weeks = frame.select("year", "week").distinct().orderBy(F.desc("year"), F.desc("week")).limit(2)
@@ -210,15 +213,20 @@ def counter_final_forecast(frame: DataFrame) -> DataFrame:
         F.col("actual").cast("bigint").alias("actual"),
         "holdout",
     ]
-    training = features.filter(~F.col("holdout"))
-    if training.limit(1).count() == 0:
-        # No earlier weeks to fit on: extrapolate the early counter over the whole week.
-        naive = F.col("early_counter") * 168.0 / F.col("early_hours")
-        return features.select(*columns, F.greatest(naive, F.lit(0.0)).cast("double").alias("forecast"))
-    assembler = VectorAssembler(inputCols=["log_early", "log_span", "log_previous", "no_previous"], outputCol="x")
-    model = Pipeline(
-        stages=[assembler, LinearRegression(featuresCol="x", labelCol="log_actual", regParam=0.001)]
-    ).fit(training)
-    return model.transform(features).select(
-        *columns, F.greatest(F.expm1(F.col("prediction")), F.lit(0.0)).alias("forecast")
+    inputs = [F.lit(1.0), *map(F.col, ["log_early", "log_span", "log_previous", "no_previous"])]
+    size = len(inputs)
+    products = [F.sum(a * b) for a in inputs for b in [*inputs, F.col("log_actual")]]
+    per_week = features.groupBy("year", "week").agg(F.array(*products).alias("sums")).orderBy("year", "week").collect()
+    total, fitted = np.zeros((size, size + 1)), []
+    for r in per_week:
+        if total[0, 0] > size:
+            ridge = total[:, :size] + 0.001 * total[0, 0] * np.diag([0.0] + [1.0] * (size - 1))
+            fitted.append((r.year, r.week, np.linalg.lstsq(ridge, total[:, size], rcond=None)[0].tolist()))
+        total += np.array(r.sums).reshape(size, size + 1)
+    weights = frame.sparkSession.createDataFrame(fitted, "year int, week int, weights array<double>")
+    # Without earlier weeks to fit on, extrapolate the early counter over the whole week.
+    naive = F.col("early_counter") * 168.0 / F.col("early_hours")
+    predicted = F.expm1(sum(F.col("weights")[i] * x for i, x in enumerate(inputs)))
+    return features.join(weights, ["year", "week"], "left").select(
+        *columns, F.greatest(F.coalesce(predicted, naive), F.lit(0.0)).cast("double").alias("forecast")
     )

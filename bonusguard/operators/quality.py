@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bonusguard.operators.counters import latest_counter_per_driver
 from bonusguard.functions.calendar import iso_week, iso_week_valid, iso_year, next_monday_start
 from bonusguard.functions.ids import normalize_driver_id
 from bonusguard.sources.tables import Tables
@@ -82,21 +83,10 @@ def input_quality_report(t: Tables) -> DataFrame:
 def counter_trip_reconciliation(counter_history: DataFrame, trips: DataFrame) -> DataFrame:
     """Latest weekly counter against completed trips per driver, city and ISO week.
 
-    The counter side ranks snapshots with a counter first, then by newest `update_ts`
-    (NULL last), then by the higher counter. The trip side counts distinct completed trip
+    The counter side is the newest snapshot with a counter; NULL counters are ignored. The trip side counts distinct completed trip
     ids by the ISO week of `created_ts`. Groups present on either side are kept.
     """
-    newest = F.max(
-        F.struct(F.col("successful_order_counter").isNotNull(), F.col("update_ts"), F.col("successful_order_counter"))
-    )
-    counters = counter_history.groupBy(
-        "driver_id",
-        F.col("launch_region_id").alias("city_id"),
-        F.col("year").alias("iso_year"),
-        F.col("week").alias("iso_week"),
-    ).agg(newest.alias("s")).select(
-        "driver_id", "city_id", "iso_year", "iso_week", F.col("s.successful_order_counter").alias("latest_counter")
-    )
+    counters = latest_counter_per_driver(counter_history)
     completed = (
         trips.filter(
             (F.col("status") == "complete") & F.col("driver_id").isNotNull() & F.col("launch_region_id").isNotNull()

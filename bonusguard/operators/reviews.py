@@ -62,11 +62,20 @@ def trip_review_status(fraud_verifies: DataFrame, latest: DataFrame) -> DataFram
     )
 
 
+def of_flagged(trips: DataFrame, flags: DataFrame) -> DataFrame:
+    """The rows of flagged trips only. They are few, so take them before any grouping."""
+    return trips.join(flags.select("id").distinct(), "id", "left_semi")
+
+
 def flagged_trip_drivers(period_flags: DataFrame, trips: DataFrame) -> DataFrame:
     """Distinct (run, trip id, trip driver) for flags that have a trip row. The driver is
     the trip row's own driver, whatever the flag says."""
     flagged = period_flags.select(*RUN_KEY, F.col("id").alias("order_id")).distinct()
-    trip_drivers = trips.select(F.col("id").alias("order_id"), F.col("driver_id").alias("trip_driver_id")).distinct()
+    trip_drivers = (
+        of_flagged(trips, period_flags)
+        .select(F.col("id").alias("order_id"), F.col("driver_id").alias("trip_driver_id"))
+        .distinct()
+    )
     return flagged.join(trip_drivers, "order_id")
 
 
@@ -119,7 +128,7 @@ def review_chain(period_flags: DataFrame, trips: DataFrame, fraud_verifies: Data
     flags = period_flags.groupBy(*RUN_KEY, F.col("id").alias("order_id"), F.col("state").alias("flag_state")).agg(
         F.count(F.lit(1)).alias("flag_copies")
     )
-    trip_rows = trips.groupBy(F.col("id").alias("order_id"), F.col("driver_id").alias("trip_driver_id")).agg(
+    trip_rows = of_flagged(trips, period_flags).groupBy(F.col("id").alias("order_id"), F.col("driver_id").alias("trip_driver_id")).agg(
         F.count(F.lit(1)).alias("trip_copies")
     )
     sessions = fraud_verifies.filter(F.col("order_id").isNotNull()).select(

@@ -72,13 +72,17 @@ def publish_runs(tables: Tables, runs: DataFrame, targets: ReportTargets) -> Dat
 
 def weekly_fraud_report(spark: SparkSession, source_dir: str, targets: ReportTargets | None = None) -> DataFrame:
     """Resolve every report request into runs, publish each run's summary and clawback
-    evidence, and append the rejected requests with their reason (one `load_id`
-    partition per job). Returns the summary table as read back, restricted to the
+    evidence, and append the rejected requests not listed yet with their reason (one
+    `load_id` partition per job). Returns the summary table as read back, restricted to the
     published runs."""
     targets = _targets(spark, targets)
     t = Tables.from_dir(spark, source_dir)
     runs = run_ops.report_runs(t.report_requests, t.cities, t.bonus_plans)
-    append_load(run_ops.rejected_report_requests(t.report_requests, t.cities, t.bonus_plans), targets.rejected)
+    rejected = run_ops.rejected_report_requests(t.report_requests, t.cities, t.bonus_plans)
+    if path_exists(spark, targets.rejected):
+        listed = spark.read.schema(rejected.schema).parquet(targets.rejected).select("request_id", "reason")
+        rejected = rejected.join(listed, ["request_id", "reason"], "left_anti").select(rejected.columns)
+    append_load(rejected, targets.rejected)
     return publish_runs(t, runs, targets)
 
 

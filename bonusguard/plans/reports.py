@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bonusguard.operators.runs import RUN_KEY
 from bonusguard.operators import analytics, reviews
 from bonusguard.operators.reports import FraudReport
 from bonusguard.session import shared_dir
@@ -25,9 +26,11 @@ def fraud_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return _report(spark, source_dir).summary
 
 
-def fraud_detail(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per run, every flagged trip not cleared by review, with its driver."""
-    return _report(spark, source_dir).detail
+def fraud_detail(spark: SparkSession, source_dir: str, chosen: DataFrame | None = None) -> DataFrame:
+    """Per run, every flagged trip not cleared by review, with its driver. `chosen`, with
+    the run key and driver_id, restricts it to those drivers in those runs."""
+    detail = _report(spark, source_dir).detail
+    return detail if chosen is None else detail.join(chosen, [*RUN_KEY, "driver_id"], "left_semi").select(detail.columns)
 
 
 def clawback_evidence(spark: SparkSession, source_dir: str) -> DataFrame:

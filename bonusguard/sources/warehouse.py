@@ -1,8 +1,7 @@
 """Import of the fact tables from an operational SQL warehouse into the lake.
 
-A warehouse table is read over JDBC in parallel slices: Spark splits the range of a
-numeric column into `num_partitions` stripes and reads each in its own task. The bounds
-come from one `min`/`max` query so the stripes cover the data evenly. Rows are conformed
+A warehouse table is read over JDBC in parallel slices, one task each. Ids are dealt out by
+remainder, which spreads them evenly and works beyond 64 bits. Rows are conformed
 to the declared schema before they are written, so a type drift in the warehouse fails
 the import instead of reaching the reports.
 """
@@ -18,15 +17,13 @@ from pyspark.sql import functions as F
 from bonusguard.sources.schemas import FACT_TABLES, INPUT_SCHEMAS
 from bonusguard.sources.tables import Tables, conform
 
-# Column whose range is split into slices when a table is read over JDBC.
-SLICE_COLUMNS = {
-    "trips": "id",
-    "fraud_orders": "id",
-    "fraud_verifies": "id",
-    "fraud_resolutions": "id",
-    "counter_history": "driver_id",
-    "drivers": "id",
-}
+
+def slice_predicates(column: str, slices: int) -> list[str]:
+    """Conditions that put every row in exactly one slice, by the remainder of a number of
+    any size; NULLs go to the first."""
+    conditions = [f"ABS(MOD({column}, {slices})) = {i}" for i in range(slices)]
+    conditions[0] = f"({conditions[0]} OR {column} IS NULL)"
+    return conditions
 
 
 def jdbc_table_reader(
@@ -35,22 +32,9 @@ def jdbc_table_reader(
     """A function reading one fact table from the warehouse in `num_partitions` slices."""
 
     def read(name: str) -> DataFrame:
-        table = f"{schema_prefix}{name}"
-        column = SLICE_COLUMNS[name]
-        bounds = spark.read.jdbc(
-            url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds", properties=properties
-        ).first()
-        if bounds is None or bounds["lo"] is None:
-            return spark.read.jdbc(url, table, properties=properties)
-        return spark.read.jdbc(
-            url,
-            table,
-            column=column,
-            lowerBound=int(bounds["lo"]),
-            upperBound=int(bounds["hi"]) + 1,
-            numPartitions=num_partitions,
-            properties=properties,
-        )
+        column = "id" if name != "counter_history" else "driver_id"
+        predicates = slice_predicates(column, num_partitions)
+        return spark.read.jdbc(url, f"{schema_prefix}{name}", predicates=predicates, properties=properties)
 
     return read
 
