@@ -147,9 +147,8 @@ FROM l GROUP BY launch_region_id, year, week
 COUNTER_TRIP_RECONCILIATION_SQL = """
 WITH c AS (
   SELECT driver_id, launch_region_id AS city_id, year AS iso_year, week AS iso_week,
-         first(successful_order_counter ORDER BY successful_order_counter IS NULL, update_ts DESC NULLS LAST,
-               successful_order_counter DESC) AS latest_counter
-  FROM counter_history GROUP BY ALL),
+         first(successful_order_counter ORDER BY update_ts DESC NULLS LAST, successful_order_counter DESC) AS latest_counter
+  FROM counter_history WHERE successful_order_counter IS NOT NULL GROUP BY ALL),
 t AS (
   SELECT driver_id, launch_region_id AS city_id, CAST(isoyear(created_ts) AS INTEGER) AS iso_year,
          CAST(week(created_ts) AS INTEGER) AS iso_week, count(DISTINCT id) AS trips
