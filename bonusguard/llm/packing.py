@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import functools
 import os
-import re
 import zlib
 
 import numpy as np
@@ -28,37 +27,12 @@ END_OF_TEXT = 1
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class Tokenizer(dict):
-    """Byte-level BPE that remembers the ids of each word.
-
-    The split pattern always starts a new piece at a single space between two other
-    characters, so the words between such spaces can be encoded one by one. Texts with
-    other gaps around spaces are encoded whole.
-    """
-
-    def __init__(self, path: str, most_words: int = 200_000):
-        super().__init__()
-        with open(path, "rb") as f:
-            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.most, self.uneven = most_words, re.compile(r" \s|\s |^ | $").search
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        self[word] = ids = np.array(self.encoding.encode_ordinary(" " + word), "<u4").tobytes()
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """Token ids as little-endian unsigned 32-bit numbers."""
-        if self.uneven(text):
-            return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
-        first, *rest = text.split(" ")
-        start = np.array(self.encoding.encode_ordinary(first), "<u4").tobytes()
-        return start + b"".join(map(self.__getitem__, rest))
-
-
-tokenizer = functools.lru_cache(Tokenizer)
+@functools.lru_cache
+def tokenizer(path: str) -> tiktoken.Encoding:
+    """Byte-level BPE from a file of ranks, read once per Python worker."""
+    with open(path, "rb") as f:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 class Index:
@@ -115,10 +89,10 @@ def neighbour_order(ids: np.ndarray, offsets: np.ndarray, length: int) -> list[i
 
 
 def pack_shard(frame: pd.DataFrame, length: int, path: str | None) -> pd.DataFrame:
-    encode = tokenizer(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode
+    encode = tokenizer(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_ordinary
     frame = frame.sort_values("id", kind="stable", ignore_index=True)
-    end = np.array([END_OF_TEXT], "<u4").tobytes()
-    encoded = [encode(t) + end for t in frame["text"]]
+    # Ids as little-endian unsigned 32-bit numbers.
+    encoded = [np.array([*encode(t), END_OF_TEXT], "<u4").tobytes() for t in frame["text"]]
     sizes = np.array([len(e) // 4 for e in encoded])
     ids = np.frombuffer(b"".join(encoded), "<u4").astype(np.int64)
     order = np.array(neighbour_order(ids, np.r_[0, np.cumsum(sizes)], length))

@@ -14,7 +14,7 @@ from bonusguard.llm.importance_resampling import importance_resampling
 from bonusguard.llm.jaccard_join import jaccard_join
 from bonusguard.llm.license_scan import LICENSES, license_scan
 from bonusguard.llm.line_quality import line_quality
-from bonusguard.llm.packing import Tokenizer, pack_documents
+from bonusguard.llm.packing import pack_documents, tokenizer
 from bonusguard.llm.source_mixing import min_cost_flow, mixed_documents, share_out
 from bonusguard.llm.toxicity import toxicity
 from bonusguard.llm.vector_dedup import vector_dedup
@@ -74,17 +74,17 @@ def test_licenses(spark, odd_docs, no_docs):
 def test_packing_round_trip(odd_docs, no_docs):
     import os
 
-    from tokenizers import Tokenizer as Whole
+    from tokenizers import Tokenizer
 
     folder = os.environ["TOKENIZER_DIR"]
-    whole, quick = Whole.from_file(os.path.join(folder, "byte_bpe_50k.json")), Tokenizer(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    whole, quick = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), tokenizer(os.path.join(folder, "byte_bpe_50k.tiktoken"))
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in pack_documents(odd_docs, length=64).collect():
         pieces[r.doc_id].append(r)
         sequences[r.sequence_id].append((r.offset, r.length))
     for i, text in enumerate(TEXTS):
         ids = np.array([*whole.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
-        assert quick.encode(text or "") == ids[:-1].tobytes()
+        assert quick.encode_ordinary(text or "") == ids[:-1].tolist()
         at = 0
         for r in sorted(pieces[i], key=lambda r: r.start):
             assert r.start == at and r.ids_crc32 == zlib.crc32(ids[at : at + r.length].tobytes())
