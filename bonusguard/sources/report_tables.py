@@ -72,9 +72,9 @@ class ReportTable:
     def replace_runs(self, rows: DataFrame, runs: DataFrame) -> None:
         """Make the table hold exactly `rows` for every run of `runs`.
 
-        `rows` must only hold rows of those runs. Rows are grouped so each run is written
-        by one task (one file per run), sorted by `order` within the run. The rows are
-        persisted while the job needs them twice (to find runs without rows, and to write);
+        `rows` must only hold rows of those runs. They are dealt out by ranges of run and
+        `order`, so several tasks share a large run and its files follow each other in
+        order. The rows are persisted while the job needs them twice (to find runs without rows, and to write);
         a lost cached block is recomputed from its lineage.
         """
         self.ensure()
@@ -88,7 +88,8 @@ class ReportTable:
                 .join(stored, RUN_KEY, "left_semi")
                 .collect()
             )
-            laid_out = rows.repartition(*RUN_KEY).sortWithinPartitions(*RUN_KEY, *self.order)
+            order = [*RUN_KEY, *(self.order or self.data_schema.fieldNames())]
+            laid_out = rows.repartitionByRange(*order).sortWithinPartitions(*order)
             (
                 laid_out.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from bonusguard.plans.publish import detail_table
-from bonusguard.sources.schemas import DETAIL_SCHEMA
+from bonusguard.sources.report_tables import ReportTable
+from bonusguard.sources.schemas import DETAIL_SCHEMA, RUN_KEY
 
 
 def _rows(spark, rows):
@@ -75,3 +81,17 @@ def test_side_table_load_without_rows_reads_back_empty(spark):
     assert empty.count() == 0
     fresh = append_load(spark.createDataFrame([], "id long, reason string"), tempfile.mkdtemp(prefix="side-table-"))
     assert fresh.count() == 0
+
+
+def test_large_run_is_written_by_several_tasks_in_order(spark):
+    schema = T.StructType([*[T.StructField(k, T.IntegerType()) for k in RUN_KEY], T.StructField("n", T.LongType())])
+    path = os.path.join(tempfile.mkdtemp(prefix="large-run-"), "table")
+    rows = spark.range(20_000).selectExpr("1 as city_id", "2026 as iso_year", "41 as iso_week", "id as n")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ReportTable(spark, path, schema, [F.desc("n")]).replace_runs(rows, _runs(spark, [(1, 2026, 41)]))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted(glob.glob(f"{path}/*/*/*/*.parquet"))
+    written = [r.n for file in files for r in spark.read.parquet(file).collect()]
+    assert len(files) > 1 and written == list(range(19_999, -1, -1))
