@@ -8,7 +8,7 @@ records are found without comparing the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bonusguard.session import store
@@ -17,19 +17,26 @@ from bonusguard.session import store
 FANOUT = 256
 
 
+def parent() -> Column:
+    """The range one level up that holds a record or range."""
+    return F.expr(f"node div {FANOUT}")
+
+
 def merkle_tree(records: DataFrame, levels: int | None = None) -> list[DataFrame]:
     """Nodes (archive, node, hash) of every level, leaves first, root last.
 
     `records` has archive, record_offset (0 or more) and payload. NULL payloads differ from
-    empty ones. Records sharing an offset are hashed together.
+    empty ones. Records sharing an offset give one hash, in any order: the sums of the four
+    parts of their hashes, so that no task holds all of them.
     """
     leaf = F.sha2(F.concat(F.when(F.col("payload").isNull(), "n").otherwise("v"), F.coalesce("payload", F.lit(""))), 256)
     level = records.select("archive", F.col("record_offset").alias("node"), leaf.alias("h"))
-    combined = F.sha2(F.concat_ws(",", F.array_sort(F.collect_list("h"))), 256)
+    parts = [F.conv(F.substring("h", start, 16), 16, 10).cast("decimal(20,0)") for start in (1, 17, 33, 49)]
+    combined = F.sha2(F.concat_ws(",", F.count("*"), *[F.sum(part) for part in parts]), 256)
     tree = [store(level.groupBy("archive", "node").agg(combined.alias("hash")), "merkle")]
     highest = tree[0].agg(F.max("node")).first()[0] or 0
     while len(tree) < levels if levels else highest > 0:
-        below = tree[-1].select("archive", F.floor(F.col("node") / FANOUT).alias("node"), F.struct("node", "hash").alias("child"))
+        below = tree[-1].select("archive", parent().alias("node"), F.struct("node", "hash").alias("child"))
         listed = F.transform(F.array_sort(F.collect_list("child")), lambda c: F.concat_ws(":", c["node"].cast("string"), c["hash"]))
         tree.append(store(below.groupBy("archive", "node").agg(F.sha2(F.concat_ws(",", listed), 256).alias("hash")), "merkle"))
         highest //= FANOUT
@@ -56,7 +63,7 @@ def fixity_audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
         if suspects is not None:
             parents = suspects.select("archive", F.col("node").alias("parent"))
             a, b = (
-                x.withColumn("parent", F.floor(F.col("node") / FANOUT)).join(parents, ["archive", "parent"], "left_semi").drop("parent")
+                x.withColumn("parent", parent()).join(parents, ["archive", "parent"], "left_semi").drop("parent")
                 for x in (a, b)
             )
         both = a.withColumnRenamed("hash", "ours").join(b.withColumnRenamed("hash", "theirs"), ["archive", "node"], "full")

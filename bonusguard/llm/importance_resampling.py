@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bonusguard.llm.hashing import ngram_hashes, text_chunks, word_hashes
@@ -60,17 +60,20 @@ def log_weights(batches: Iterator[pa.RecordBatch], ratio: np.ndarray) -> Iterato
 def last_of_top(scored: DataFrame, k: int, small: int = 100_000) -> tuple[float, object]:
     """Key and id of the k-th row by falling key, then id.
 
-    Counts in equal-width bins narrow the range until few rows are left to sort.
+    Counts in equal-width bins narrow the range until few rows are left to sort. Repeated
+    rows have one key, so they are counted before the sort.
     """
     low, high, above = *scored.agg(F.min("key"), F.max("key")).first(), 0
     while True:
         part = scored.filter(F.col("key").between(low, high))
         width = (high - low) / 1000
         if width == 0 or low + width == low or part.count() <= small:
-            rest = part.orderBy(F.desc("key"), "id").limit(k - above)
-            return tuple(rest.orderBy("key", F.desc("id")).select("key", "id").first())
+            rest = part.groupBy("key", "id").agg(F.count("*").alias("n"))
+            rest = rest.withColumn("reached", F.sum("n").over(Window.orderBy(F.desc("key"), "id")))
+            return tuple(rest.filter(F.col("reached") >= k - above).orderBy("reached").select("key", "id").first())
         number = F.least(F.floor((F.col("key") - low) / width), F.lit(999))
-        for r in sorted(part.groupBy(number.alias("b")).agg(F.count("*").alias("n"), F.min("key").alias("lo"), F.max("key").alias("hi")).collect(), reverse=True):
+        bins = part.groupBy(number.alias("b")).agg(F.count("*").alias("n"), F.min("key").alias("lo"), F.max("key").alias("hi"))
+        for r in sorted(bins.collect(), reverse=True):
             if above + r.n >= k:
                 low, high = r.lo, r.hi
                 break
@@ -85,14 +88,15 @@ def importance_resampling(
     `target` holds the ids of documents that belong to the target; up to `most_target` of
     them, chosen by a hash of their id, give its distribution. All documents give the raw
     one. Returns one row per document: the id, log_weight, key (with noise, the same on
-    every run) and kept. NULL and empty texts weigh 0. Other columns are ignored.
+    every run) and kept. Rows that repeat an id and text are kept or left together. NULL
+    and empty texts weigh 0. Other columns are ignored.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     chosen = target.select(F.col(id_col).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(most_target)
     # At most `most_target` ids are sent to the executors.
     ratio = distribution(texts.join(F.broadcast(chosen), "id", "left_semi")) - distribution(texts)
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) + 0.5) / float(1 << 53)
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 12) + 0.5) / float(1 << 52)
     scored = store(
         texts.mapInArrow(lambda it: log_weights(it, ratio), f"id {kind}, log_weight double").withColumn(
             "key", F.col("log_weight") - F.log(-F.log(uniform))
@@ -104,7 +108,8 @@ def importance_resampling(
         kept = F.lit(False)
     else:
         key, last = last_of_top(scored, k)
-        kept = (F.col("key") > key) | ((F.col("key") == key) & (F.col("id") <= F.lit(last)))
+        first = F.coalesce(F.col("id").isNull() | (F.col("id") <= F.lit(last)), F.lit(False))
+        kept = (F.col("key") > key) | ((F.col("key") == key) & first)
     return scored.select(F.col("id").alias(id_col), "log_weight", "key", kept.alias("kept"))
 
 

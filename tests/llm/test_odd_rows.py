@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from bonusguard.llm.fixity import fixity_audit
-from bonusguard.llm.importance_resampling import importance_resampling
+from bonusguard.llm.importance_resampling import importance_resampling, last_of_top
 from bonusguard.llm.jaccard_join import jaccard_join
 from bonusguard.llm.license_scan import LICENSES, license_scan
 from bonusguard.llm.line_quality import line_quality
@@ -65,6 +65,14 @@ def test_resampling_keeps_the_share(odd_docs, no_docs):
     assert importance_resampling(no_docs, no_docs, 0.5).count() == 0
 
 
+def test_last_row_of_the_top_with_repeats(spark):
+    rows = [(i * 7 % 50, None if i == 3 else i) for i in range(50)] + [(25, 900)] * 400
+    scored = spark.createDataFrame([(float(k), i) for k, i in rows], "key double, id long")
+    falling = sorted(rows, key=lambda r: (-r[0], r[1] is not None, r[1] or 0))
+    for k in (1, 24, 25, 26, 300, 425, 450):
+        assert last_of_top(scored, k, small=5) == falling[k - 1]
+
+
 def test_licenses(spark, odd_docs, no_docs):
     templates = spark.createDataFrame(LICENSES, "license string, notice string")
     assert [(r.doc_id, r.license) for r in license_scan(odd_docs, templates).collect()] == [(8, "Apache-2.0")]
@@ -129,3 +137,11 @@ def test_fixity(spark):
     found = fixity_audit(spark.createDataFrame(ours, schema), spark.createDataFrame(theirs, schema)).collect()
     assert {tuple(r) for r in found} == {("w", 97, "missing"), ("w", 98, "added"), ("w", theirs[5][1], "changed"), ("v", 0, "changed")}
     assert fixity_audit(spark.createDataFrame([], schema), spark.createDataFrame([], schema)).count() == 0
+
+
+def test_fixity_of_records_sharing_an_offset(spark):
+    schema = "archive string, record_offset long, payload string"
+    ours = [("w", 1, "a")] * 3 + [("w", 1, "b"), ("w", 2**60, "c"), ("w", 2**60 + 1, "d"), ("w", 2**60 + 1, "d")]
+    theirs = spark.createDataFrame(ours[::-1][1:], schema)
+    assert [tuple(r) for r in fixity_audit(spark.createDataFrame(ours, schema), theirs).collect()] == [("w", 2**60 + 1, "changed")]
+    assert fixity_audit(spark.createDataFrame(ours, schema), spark.createDataFrame(ours[::-1], schema)).count() == 0
