@@ -35,6 +35,7 @@ from bonusguard.operators.reviews import (
     uncleared_flagged_trips,
 )
 from bonusguard.operators.runs import counter_runs
+from bonusguard.session import store
 from bonusguard.sources.schemas import DETAIL_COLUMNS, RUN_KEY, SUMMARY_COLUMNS
 from bonusguard.sources.tables import Tables
 
@@ -58,13 +59,21 @@ class FraudReport:
 
     @cached_property
     def runs(self) -> DataFrame:
-        if self._explicit_runs is not None:
-            return self._explicit_runs
-        return counter_runs(self.tables.counter_history, self.tables.bonus_plans, self.plans)
+        """The run list, stored once as a small table. Its size is then known, so it is sent
+        to the flags and counters instead of those being shuffled to it."""
+        runs = self._explicit_runs
+        if runs is None:
+            runs = counter_runs(self.tables.counter_history, self.tables.bonus_plans, self.plans)
+        return store(runs, "runs")
 
     @cached_property
     def period_flags(self) -> DataFrame:
-        return period_flags(self.tables.fraud_orders, self.runs)
+        flags = self.tables.fraud_orders
+        if self._explicit_runs is not None:
+            # The span of the chosen weeks reaches the scan as plain values.
+            first, last = self.runs.agg(F.min("date_from"), F.max("date_to")).first()
+            flags = flags.filter(F.col("date").between(first, last))
+        return period_flags(flags, self.runs)
 
     @cached_property
     def latest_resolution(self) -> DataFrame:
@@ -72,13 +81,16 @@ class FraudReport:
 
     @cached_property
     def review_status(self) -> DataFrame:
-        return trip_review_status(self.tables.fraud_verifies, self.latest_resolution)
+        sessions = self.tables.fraud_verifies
+        if self._explicit_runs is not None:
+            flagged = self.period_flags.select(F.col("id").alias("order_id"))
+            sessions = sessions.join(flagged, "order_id", "left_semi")
+        return trip_review_status(sessions, self.latest_resolution)
 
     @cached_property
     def eligible_snapshots(self) -> DataFrame:
-        return eligible_snapshots(
-            self.tables.counter_history, self.tables.bonus_plans, self._explicit_runs, self.plans
-        )
+        chosen = None if self._explicit_runs is None else self.runs
+        return eligible_snapshots(self.tables.counter_history, self.tables.bonus_plans, chosen, self.plans)
 
     @cached_property
     def latest_snapshot(self) -> DataFrame:

@@ -61,6 +61,7 @@ def publish_runs(tables: Tables, runs: DataFrame, targets: ReportTargets) -> Dat
     summary is computed once."""
     spark = tables.spark
     report = FraudReport(tables, runs)
+    runs = report.runs
     summary = summary_table(spark, targets.summary)
     detail = detail_table(spark, targets.detail)
     detail.ensure()
@@ -92,8 +93,9 @@ def summary_table_write(spark: SparkSession, source_dir: str, path: str | None =
     t = Tables.from_dir(spark, source_dir)
     runs = run_ops.report_runs(t.report_requests, t.cities, t.bonus_plans)
     table = summary_table(spark, path or new_work_dir(spark, "summary_table"))
-    table.replace_runs(FraudReport(t, runs).summary, runs)
-    return table.read_runs(runs)
+    report = FraudReport(t, runs)
+    table.replace_runs(report.summary, report.runs)
+    return table.read_runs(report.runs)
 
 
 def detail_table_write(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
@@ -102,19 +104,15 @@ def detail_table_write(spark: SparkSession, source_dir: str, path: str | None =
     t = Tables.from_dir(spark, source_dir)
     runs = run_ops.report_runs(t.report_requests, t.cities, t.bonus_plans)
     table = detail_table(spark, path or new_work_dir(spark, "detail_table"))
-    table.replace_runs(FraudReport(t, runs).evidence, runs)
-    return table.read_runs(runs)
-
-
-def _latest_request(report_requests: DataFrame) -> dict:
-    row = report_requests.orderBy(F.desc("requested_at"), F.desc("request_id")).first()
-    return row.asDict() if row else {}
+    report = FraudReport(t, runs)
+    table.replace_runs(report.evidence, report.runs)
+    return table.read_runs(report.runs)
 
 
 def city_week_report_entry(
     spark: SparkSession,
     source_dir: str,
-    city: str | None = None,
+    city: str | None,
     iso_week: int | None = None,
     iso_year: int | None = None,
     as_of: dt.date | None = None,
@@ -124,14 +122,10 @@ def city_week_report_entry(
 
     The request is judged like a report request made at `as_of` (NULL week and year mean
     the ISO week of `as_of` minus seven days). Accepted: publishes the run and returns its
-    summary rows. Rejected: writes nothing, logs the reason and returns no rows. Without a
-    city, the most recent stored report request is taken as the operator's request.
+    summary rows. Rejected: writes nothing, logs the reason and returns no rows. A missing
+    city is an unknown one.
     """
     t = Tables.from_dir(spark, source_dir)
-    if city is None:
-        latest = _latest_request(t.report_requests)
-        city, iso_week, iso_year = latest.get("city"), latest.get("iso_week"), latest.get("iso_year")
-        as_of = as_of or (latest["requested_at"].date() if latest.get("requested_at") else None)
     as_of = as_of or dt.date.today()
     request = spark.createDataFrame(
         [(0, city, iso_week, iso_year, dt.datetime.combine(as_of, dt.time()))], INPUT_SCHEMAS["report_requests"]
@@ -144,6 +138,19 @@ def city_week_report_entry(
     return publish_runs(t, runs, _targets(spark, targets))
 
 
+def latest_request_entry(spark: SparkSession, source_dir: str, targets: ReportTargets | None = None) -> DataFrame:
+    """Answer the most recent stored report request as `city_week_report_entry` does,
+    judged as of the day it was made."""
+    requests = Tables.from_dir(spark, source_dir).report_requests
+    latest = requests.orderBy(F.desc("requested_at"), F.desc("request_id")).first()
+    if latest is None:
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
+    as_of = latest["requested_at"].date() if latest["requested_at"] else None
+    return city_week_report_entry(
+        spark, source_dir, latest["city"], latest["iso_week"], latest["iso_year"], as_of, targets
+    )
+
+
 # Load time used when the inputs hold no timed row at all.
 _NO_LOADS = dt.datetime(1970, 1, 1)
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
+from bonusguard.operators.reports import FraudReport
 from bonusguard.plans import configuration, estimates, history, quality, reports
+from bonusguard.sources.tables import Tables
 
 BATCH_QUERIES = [
     (module, name)
@@ -76,6 +79,20 @@ def test_load_time_cutoff_reaches_the_scans(spark, sf001):
     assert any("created_ts" in line for line in pushed)
 
 
+@pytest.mark.parametrize("one_run", [False, True])
+def test_run_list_is_sent_to_the_flags(spark, sf01, one_run):
+    """With a broadcast limit below the size of the flags, they still aren't shuffled."""
+    t = Tables.from_dir(spark, sf01)
+    runs = FraudReport(t).runs.limit(1) if one_run else None
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", os.path.getsize(f"{sf01}/fraud_orders.parquet") // 2)
+    try:
+        plan = _plan(FraudReport(t, runs).period_flags)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_top_k_per_run_is_trimmed_before_the_shuffle(spark, sf001):
     plan = _plan(reports.top_clawback_drivers(spark, sf001))
     assert plan.count("WindowGroupLimit") >= 2  # a partial limit before the exchange, a final one after

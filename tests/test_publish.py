@@ -59,8 +59,9 @@ def test_incremental_refresh_records_cutoff_and_resumes(spark, sf001):
 def test_rejected_entry_request_writes_nothing(spark, sf001):
     folder = tempfile.mkdtemp(prefix="entry-")
     targets = publish.ReportTargets.under(folder)
-    out = publish.city_week_report_entry(spark, sf001, city="Ashford Vale", as_of=dt.date(2026, 11, 2), targets=targets)
-    assert out.count() == 0
+    for city in ("Ashford Vale", None):
+        out = publish.city_week_report_entry(spark, sf001, city=city, as_of=dt.date(2026, 11, 2), targets=targets)
+        assert out.count() == 0
     import os
 
     assert not os.path.exists(targets.summary)

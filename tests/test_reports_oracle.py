@@ -58,7 +58,7 @@ MORE = [
     ("summary_changes_since", "history", reports_sql.SUMMARY_CHANGES_SINCE_SQL),
     ("late_arrival_runs", "publish", reports_sql.LATE_ARRIVAL_RUNS_SQL),
     ("incremental_report_refresh", "publish", reports_sql.INCREMENTAL_REPORT_REFRESH_SQL),
-    ("city_week_report_entry", "publish", reports_sql.CITY_WEEK_REPORT_ENTRY_SQL),
+    ("latest_request_entry", "publish", reports_sql.CITY_WEEK_REPORT_ENTRY_SQL),
 ]
 
 
