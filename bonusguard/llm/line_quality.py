@@ -5,10 +5,9 @@ Menus, notices and banners repeat across the pages of a host. Each line is norma
 host's documents carry is removed, and a document that loses most of its text this way is
 rejected. Everything runs as built-in DataFrame expressions.
 
-Copies of one document are not boilerplate. Documents therefore count as different for a
-line only if their other lines differ: each document is represented by the smallest hash
-among its other lines, so a thousand copies of an article count once, while a banner
-above a thousand different articles counts a thousand times.
+Copies of one document are not boilerplate. Documents whose normalised lines are all equal
+therefore count once: a thousand copies of an article are one document, while a menu above a
+thousand different articles counts a thousand times, however many lines it has.
 """
 
 from __future__ import annotations
@@ -101,13 +100,13 @@ def normalised_lines(text: Column) -> Column:
 def frequent_lines(lines: DataFrame, max_share: float, min_documents: int) -> DataFrame:
     """Lines above the limit of their host.
 
-    `lines` has host, line (hash), other (hash standing for the rest of the document) and
+    `lines` has host, line (hash), content (hash of all lines of the document) and
     host_documents. Returns host, line. Counting distinct pairs first keeps a line that a
     third of all documents carry from landing whole in one task.
     """
     return (
         lines.groupBy("host", "line")
-        .agg(F.count_distinct("other").alias("documents"), F.max("host_documents").alias("host_documents"))
+        .agg(F.count_distinct("content").alias("documents"), F.max("host_documents").alias("host_documents"))
         .filter(F.col("documents") > F.greatest(F.lit(min_documents), F.col("host_documents") * max_share))
         .select("host", "line")
     )
@@ -125,7 +124,7 @@ def line_quality(
     """Judge every document by its own statistics and by the lines it shares with its host.
 
     A line is frequent if more than `max_share` of its host's documents, and more than
-    `min_documents`, carry it. A document is kept if it has at least `min_words` words, at
+    `min_documents`, carry it; documents with equal normalised lines count once. A document is kept if it has at least `min_words` words, at
     most half of them in repeated three-word windows, and at least `min_left` of its line
     characters remain once frequent lines are removed.
 
@@ -149,19 +148,11 @@ def line_quality(
         "line-quality",
     )
     hosts = judged.groupBy("host").agg(F.count("*").alias("host_documents"))
-    lowest = F.slice(F.sort_array(F.array_distinct(F.col("lines.line"))), 1, 2)
-    each = (
-        judged.select("row", "host", lowest.alias("lowest"), F.explode("lines").alias("l"))
-        .select("row", "host", "l.line", "l.chars", "lowest")
-        .withColumn("other", F.when(F.col("line") == F.get("lowest", F.lit(0)), F.get("lowest", F.lit(1))).otherwise(F.get("lowest", F.lit(0))))
+    each = judged.select("row", "host", F.xxhash64("lines.line").alias("content"), F.explode("lines").alias("l")).select(
+        "row", "host", "content", "l.line", "l.chars"
     )
     shared = store(
-        frequent_lines(
-            each.select("host", "line", F.coalesce("other", F.lit(0)).alias("other")).join(hosts, "host"),
-            max_share,
-            min_documents,
-        ),
-        "frequent-lines",
+        frequent_lines(each.select("host", "line", "content").join(hosts, "host"), max_share, min_documents), "frequent-lines"
     )
     removed = each.join(shared, ["host", "line"]).groupBy("row").agg(F.sum("chars").alias("removed"))
     n_words, repeated = F.col("word_counts.n"), F.col("word_counts.repeated")

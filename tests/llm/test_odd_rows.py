@@ -45,6 +45,17 @@ def test_line_statistics(odd_docs, no_docs):
     assert not rows[0].kept and line_quality(no_docs).count() == 0
 
 
+def test_menus_of_several_lines_are_frequent(spark):
+    # Made-up pages: one menu above different articles, and copies of a single article.
+    menu = [f"menu entry {chr(97 + i)}" for i in range(20)]
+    own = lambda i: " ".join(f"w{chr(97 + i // 26)}{chr(97 + i % 26)}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60))
+    pages = [(i, "\n".join([*menu, own(i)]), "menus") for i in range(40)]
+    copies = [(100 + i, own(500) + "\n" + own(501), "copies") for i in range(40)]
+    rows = {r.doc_id: r for r in line_quality(spark.createDataFrame(pages + copies, "doc_id long, text string, source string")).collect()}
+    assert {rows[i].removed_chars for i in range(40)} == {sum(map(len, menu))}
+    assert {(rows[100 + i].removed_chars, rows[100 + i].kept) for i in range(40)} == {(0, True)}
+
+
 def test_jaccard_classes(odd_docs, no_docs):
     rows = {r.doc_id: r for r in jaccard_join(odd_docs).collect()}
     assert len(rows) == len(TEXTS)
