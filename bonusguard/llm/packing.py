@@ -2,7 +2,8 @@
 
 Documents are spread over shards of bounded text. Each shard tokenises its documents and
 builds a BM25 inverted index over their tokens. The document that opens a sequence is the
-query; its best neighbours not used yet fill the rest. Documents are cut where a sequence
+query; its best neighbours not used yet fill the rest. If they run out, the next document is
+taken and becomes the query. Documents are cut where a sequence
 ends and go on in the next, so no sequence has room left. What remains of a shard goes into
 sequences whose length is a power of two, which need no padding either.
 """
@@ -21,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARD_BYTES = 8_000_000
-# Terms of a document that its query uses, and neighbours that are looked at.
-QUERY_TERMS, NEIGHBOURS = 12, 16
+# Terms that more than one in so many documents hold are common.
+COMMON = 32
 END_OF_TEXT = 1
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -40,8 +41,9 @@ class Index:
 
     def __init__(self, ids: np.ndarray, offsets: np.ndarray, k1: float = 1.2, b: float = 0.75):
         self.n, sizes = len(offsets) - 1, np.diff(offsets)
-        code = np.sort((np.repeat(np.arange(self.n), sizes) << 32) | ids)
-        first = np.flatnonzero(np.r_[True, code[1:] != code[:-1]])
+        # Every document closes with the same token, which makes no two of them similar.
+        code = np.sort(np.delete((np.repeat(np.arange(self.n), sizes) << 32) | ids, offsets[1:] - 1))
+        first = np.flatnonzero(np.diff(code, prepend=-1))
         uses, code = np.diff(np.r_[first, len(code)]), code[first]
         doc, term = code >> 32, code & 0xFFFFFFFF
         self.start = np.searchsorted(doc, np.arange(self.n + 1))
@@ -52,39 +54,51 @@ class Index:
         by_term = np.argsort(term, kind="stable")
         self.doc, self.score = doc[by_term], weight[by_term]
         self.postings = np.r_[0, np.cumsum(found_in)]
-
-    def neighbours(self, d: int, used: np.ndarray) -> list[int]:
-        """The best matching documents not used yet, best first."""
-        own = slice(self.start[d], self.start[d + 1])
-        terms = self.term[own][np.argsort(-self.weight[own], kind="stable")[:QUERY_TERMS]]
-        spans = [slice(self.postings[t], self.postings[t + 1]) for t in terms]
-        score = np.bincount(np.concatenate([self.doc[s] for s in spans]), np.concatenate([self.score[s] for s in spans]), self.n)
+        # Terms of many documents have a row of scores each, which adds up faster than lists.
+        common = np.flatnonzero(found_in * COMMON > self.n)
+        self.row = np.full(len(found_in), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), self.n), np.float32)
+        dense = self.row[term] >= 0
+        self.rows[self.row[term[dense]], doc[dense]] = weight[dense]
+
+    def neighbours(self, d: int, used: np.ndarray, most: int) -> list[int]:
+        """The `most` best documents not used yet that share a term with `d`, best first."""
+        terms = self.term[self.start[d] : self.start[d + 1]]
+        if not len(terms):
+            return []
+        row = self.row[terms]
+        score = self.rows[row[row >= 0]].sum(0)
+        rare = terms[row < 0]
+        spans = [slice(a, b) for a, b in zip(self.postings[rare], self.postings[rare + 1])]
+        if spans:
+            score = score + np.bincount(np.concatenate([self.doc[s] for s in spans]), np.concatenate([self.score[s] for s in spans]), self.n)
         score[used] = 0
-        best = np.argsort(-score, kind="stable")[:NEIGHBOURS]
-        return [int(x) for x in best if score[x] > 0]
+        found = np.flatnonzero(score)
+        if len(found) > most:
+            found = found[score[found] >= np.partition(score[found], -most)[-most]]
+        return found[np.argsort(-score[found], kind="stable")][:most].tolist()
 
 
 def neighbour_order(ids: np.ndarray, offsets: np.ndarray, length: int) -> list[int]:
     """Documents in the order in which they fill sequences of `length`."""
     index, sizes = Index(ids, offsets), np.diff(offsets)
     used, order, filled, following = np.zeros(index.n, bool), [], 0, 0
-    seed, ranked = -1, []
+    ranked = iter(())
     while len(order) < index.n:
-        ranked = [x for x in ranked if not used[x]]
-        if ranked:
-            d = ranked[0]
-        else:
+        d = next(ranked, None)
+        unmatched = d is None
+        if unmatched:
             while used[following]:
                 following += 1
             d = following
         used[d] = True
         order.append(d)
         filled += int(sizes[d])
-        if seed < 0 or filled >= length:
-            # This document opens the sequence that is being filled now.
-            filled, seed = filled % length, d
-            ranked = index.neighbours(d, used) if filled else []
-            seed = seed if filled else -1
+        if unmatched or filled >= length:
+            # This document asks for what fills the sequence; each has a token at least.
+            filled %= length
+            ranked = iter(index.neighbours(d, used, length - filled) if filled else ())
     return order
 
 

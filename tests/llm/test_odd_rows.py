@@ -118,6 +118,15 @@ def test_packing_round_trip(odd_docs, no_docs):
     assert pack_documents(no_docs).count() == 0
 
 
+def test_short_texts_fill_sequences_with_similar_ones(spark):
+    # Made-up texts on two subjects in turn.
+    docs = spark.createDataFrame([(i, ("red apple tree", "blue ocean wave")[i % 2]) for i in range(200)], "doc_id long, text string")
+    subjects = defaultdict(set)
+    for r in pack_documents(docs, length=128).collect():
+        subjects[r.sequence_id].add(r.doc_id % 2)
+    assert len(subjects) > 5 and sum(len(s) > 1 for s in subjects.values()) <= 1
+
+
 def test_mix(odd_docs, no_docs):
     rows = mixed_documents(odd_docs).collect()
     assert len(rows) == len(TEXTS) and all(r.taken <= 2 * r["size"] for r in rows)
