@@ -1,7 +1,8 @@
 """Pack documents into training sequences next to lexically similar ones.
 
-Documents are spread over shards of bounded text. Each shard tokenises its documents and
-builds a BM25 inverted index over their tokens. The document that opens a sequence is the
+Documents are tokenised once and dealt to shards of bounded size by lexical similarity: a tree
+of cuts through a sample of term sketches sends similar documents to the same shard. Each
+shard builds a BM25 inverted index, with document frequencies of the whole corpus. The document that opens a sequence is the
 query; its best neighbours not used yet fill the rest. If they run out, the next document is
 taken and becomes the query. Documents are cut where a sequence
 ends and go on in the next, so no sequence has room left. What remains of a shard goes into
@@ -14,14 +15,20 @@ import base64
 import functools
 import os
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SHARD_BYTES = 8_000_000
+from bonusguard.session import store
+
+SHARD_TOKENS = 2_000_000
+# Numbers in a document's sketch, and sampled sketches per shard and at least.
+SKETCH, SAMPLED, LEAST_SAMPLED = 64, 32, 10_000
 # Terms that more than one in so many documents hold are common.
 COMMON = 32
 END_OF_TEXT = 1
@@ -36,21 +43,135 @@ def tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, which keeps the arrays made from them small."""
+    for batch in batches:
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
+def tokenise(batches: Iterator[pa.RecordBatch], path: str | None) -> Iterator[pa.RecordBatch]:
+    """Token ids of each text and a closing 1, as little-endian unsigned 32-bit numbers."""
+    encode = tokenizer(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_ordinary
+    for batch in parts(batches):
+        tokens = [np.array([*encode(t.as_py()), END_OF_TEXT], "<u4").tobytes() for t in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(tokens, pa.binary())], ["id", "tokens"])
+
+
+def joined(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All token ids in a row, and where each document starts and the last one ends."""
+    return np.frombuffer(b"".join(tokens), "<u4").astype(np.int64), np.r_[0, np.cumsum([len(t) // 4 for t in tokens], dtype=np.int64)]
+
+
+def document_terms(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, term and number of uses of each different term of each document, in order."""
+    # Every document closes with the same token, which makes no two of them similar.
+    code = np.sort(np.delete((np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)) << 32) | ids, offsets[1:] - 1))
+    first = np.flatnonzero(np.diff(code, prepend=-1))
+    return code[first] >> 32, code[first] & 0xFFFFFFFF, np.diff(np.r_[first, len(code)])
+
+
+def term_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of this task's documents that hold each term."""
+    total = np.zeros(0, np.int64)
+    for batch in parts(batches):
+        found = np.bincount(document_terms(*joined(batch.column("tokens").to_pylist()))[1], minlength=len(total))
+        found[: len(total)] += total
+        total = found
+    seen = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["term", "n"])
+
+
+def term_weights(tokens: DataFrame, documents: int) -> np.ndarray:
+    """Inverse document frequency of each term over all documents; one number per term."""
+    rows = tokens.select("tokens").mapInArrow(term_documents, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    found_in = np.zeros(int(rows["term"].max()) + 1 if len(rows) else 1)
+    found_in[rows["term"].to_numpy(int)] = rows["n"]
+    return np.log1p((documents - found_in + 0.5) / (found_in + 0.5))
+
+
+def sketches(tokens: list[bytes], idf: np.ndarray) -> np.ndarray:
+    """A unit vector per document; similar terms give similar vectors."""
+    doc, term, uses = document_terms(*joined(tokens))
+    mixed = (term * 0x9E3779B1 & 0xFFFFFFFF) >> 8
+    weight = idf[term] * np.log1p(uses) * np.where(mixed & 1, 1, -1)
+    out = np.bincount(doc * SKETCH + (mixed >> 1) % SKETCH, weight, len(tokens) * SKETCH).reshape(-1, SKETCH)
+    return (out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+
+
+class Shards:
+    """A tree of cuts that deals documents to shards of about equal size.
+
+    Each cut is across the direction in which the sampled sketches differ most. Documents
+    that no cut divides, such as many copies of one, are dealt to several shards in turn.
+    """
+
+    def __init__(self, sample: np.ndarray, sizes: np.ndarray, shards: int):
+        self.cuts: list[tuple[np.ndarray, float, int, int]] = []
+        self.leaves: list[tuple[int, int]] = []
+        self.used = 0
+        self.root = self.divide(sample, sizes, shards)
+
+    def divide(self, sample: np.ndarray, sizes: np.ndarray, shards: int) -> int:
+        """Number of a new cut, or of a new leaf as -1 - number."""
+        if shards > 1 and len(sample) > 1:
+            direction = np.linalg.eigh(np.cov(sample.T))[1][:, -1].astype(np.float32)
+            along = sample @ direction
+            order = np.argsort(along, kind="stable")
+            share = np.cumsum(sizes[order]) / sizes.sum()
+            cut = float(along[order[np.searchsorted(share, (shards // 2) / shards)]])
+            left = along < cut
+            part = round(shards * sizes[left].sum() / sizes.sum())
+            if 0 < part < shards and np.ptp(along) > 1e-4:
+                at = len(self.cuts)
+                self.cuts.append((direction, cut, 0, 0))
+                below = self.divide(sample[left], sizes[left], part)
+                self.cuts[at] = (direction, cut, below, self.divide(sample[~left], sizes[~left], shards - part))
+                return at
+        self.leaves.append((self.used, shards))
+        self.used += shards
+        return -len(self.leaves)
+
+    def deal(self, vectors: np.ndarray, turn: np.ndarray) -> np.ndarray:
+        """Shard of each sketch; `turn` chooses among the shards of one leaf."""
+        out, open_nodes = np.zeros(len(vectors), np.int64), [(self.root, np.arange(len(vectors)))]
+        while open_nodes:
+            node, rows = open_nodes.pop()
+            if node < 0:
+                first, shards = self.leaves[-1 - node]
+                out[rows] = first + turn[rows] % shards
+            elif len(rows):
+                direction, cut, below, above = self.cuts[node]
+                left = vectors[rows] @ direction < cut
+                open_nodes += [(below, rows[left]), (above, rows[~left])]
+        return out
+
+
+def sketched(batches: Iterator[pa.RecordBatch], idf: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in parts(batches):
+        tokens = batch.column("tokens").to_pylist()
+        rows = [v.tobytes() for v in sketches(tokens, idf)]
+        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array([len(t) // 4 for t in tokens], pa.int64())], ["sketch", "size"])
+
+
+def dealt(batches: Iterator[pa.RecordBatch], idf: np.ndarray, shards: Shards) -> Iterator[pa.RecordBatch]:
+    for batch in parts(batches):
+        number = shards.deal(sketches(batch.column("tokens").to_pylist(), idf), batch.column("turn").to_numpy())
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("tokens"), pa.array(number)], ["id", "tokens", "shard"])
+
+
 class Index:
-    """BM25 over the documents of a shard, given as joined token ids and their offsets."""
+    """BM25 over the documents of a shard, given as joined token ids and their offsets.
 
-    def __init__(self, ids: np.ndarray, offsets: np.ndarray, k1: float = 1.2, b: float = 0.75):
+    `idf` has the weight of each term and `mean` the mean size of all documents.
+    """
+
+    def __init__(self, ids: np.ndarray, offsets: np.ndarray, idf: np.ndarray, mean: float, k1: float = 1.2, b: float = 0.75):
         self.n, sizes = len(offsets) - 1, np.diff(offsets)
-        # Every document closes with the same token, which makes no two of them similar.
-        code = np.sort(np.delete((np.repeat(np.arange(self.n), sizes) << 32) | ids, offsets[1:] - 1))
-        first = np.flatnonzero(np.diff(code, prepend=-1))
-        uses, code = np.diff(np.r_[first, len(code)]), code[first]
-        doc, term = code >> 32, code & 0xFFFFFFFF
+        doc, term, uses = document_terms(ids, offsets)
         self.start = np.searchsorted(doc, np.arange(self.n + 1))
         found_in = np.bincount(term)
-        idf = np.log1p((self.n - found_in + 0.5) / (found_in + 0.5))
-        weight = idf[term] * uses * (k1 + 1) / (uses + k1 * (1 - b + b * sizes[doc] / sizes.mean()))
-        self.term, self.weight = term, weight
+        weight = idf[term] * uses * (k1 + 1) / (uses + k1 * (1 - b + b * sizes[doc] / mean))
+        self.term = term
         by_term = np.argsort(term, kind="stable")
         self.doc, self.score = doc[by_term], weight[by_term]
         self.postings = np.r_[0, np.cumsum(found_in)]
@@ -80,9 +201,9 @@ class Index:
         return found[np.argsort(-score[found], kind="stable")][:most].tolist()
 
 
-def neighbour_order(ids: np.ndarray, offsets: np.ndarray, length: int) -> list[int]:
+def neighbour_order(ids: np.ndarray, offsets: np.ndarray, length: int, idf: np.ndarray, mean: float) -> list[int]:
     """Documents in the order in which they fill sequences of `length`."""
-    index, sizes = Index(ids, offsets), np.diff(offsets)
+    index, sizes = Index(ids, offsets, idf, mean), np.diff(offsets)
     used, order, filled, following = np.zeros(index.n, bool), [], 0, 0
     ranked = iter(())
     while len(order) < index.n:
@@ -102,14 +223,12 @@ def neighbour_order(ids: np.ndarray, offsets: np.ndarray, length: int) -> list[i
     return order
 
 
-def pack_shard(frame: pd.DataFrame, length: int, path: str | None) -> pd.DataFrame:
-    encode = tokenizer(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_ordinary
+def pack_shard(frame: pd.DataFrame, length: int, idf: np.ndarray, mean: float) -> pd.DataFrame:
     frame = frame.sort_values("id", kind="stable", ignore_index=True)
-    # Ids as little-endian unsigned 32-bit numbers.
-    encoded = [np.array([*encode(t), END_OF_TEXT], "<u4").tobytes() for t in frame["text"]]
-    sizes = np.array([len(e) // 4 for e in encoded])
-    ids = np.frombuffer(b"".join(encoded), "<u4").astype(np.int64)
-    order = np.array(neighbour_order(ids, np.r_[0, np.cumsum(sizes)], length))
+    encoded = frame["tokens"].tolist()
+    ids, offsets = joined(encoded)
+    sizes = np.diff(offsets)
+    order = np.array(neighbour_order(ids, offsets, length, idf, mean))
     ends = np.cumsum(sizes[order])
     total = int(ends[-1])
     rest = total % length
@@ -145,11 +264,18 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", length: int = 2048,
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    total = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    shards = 1 + int(total) // SHARD_BYTES
-    dealt = texts.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
+    tokens = store(texts.mapInArrow(lambda it: tokenise(it, tokenizer_path), f"id {kind}, tokens binary"), "tokens")
+    documents, total = tokens.agg(F.count("*"), F.sum(F.octet_length("tokens") / 4)).first()
+    idf, mean = term_weights(tokens, documents), (total or 0) / max(documents, 1)
+    shards = 1 + int(total or 0) // SHARD_TOKENS
+    turn = F.xxhash64("id").bitwiseAND(2**62 - 1)
+    sampled = max(LEAST_SAMPLED, SAMPLED * shards) if shards > 1 else 0
+    sample = tokens.filter(turn % max(documents, 1) < sampled).select("tokens").mapInArrow(lambda it: sketched(it, idf), "sketch binary, size long").toPandas()
+    vectors = np.frombuffer(b"".join(sample["sketch"]), np.float32).reshape(-1, SKETCH)
+    tree = Shards(vectors, sample["size"].to_numpy(float), shards)
+    placed = tokens.select("id", "tokens", turn.alias("turn")).mapInArrow(lambda it: dealt(it, idf, tree), f"id {kind}, tokens binary, shard long")
     columns = f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return dealt.groupBy("shard").applyInPandas(lambda g: pack_shard(g, length, tokenizer_path), columns).withColumnRenamed("id", id_col)
+    return placed.groupBy("shard").applyInPandas(lambda g: pack_shard(g, length, idf, mean), columns).withColumnRenamed("id", id_col)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from bonusguard.llm import packing
 from bonusguard.llm.fixity import fixity_audit
 from bonusguard.llm.importance_resampling import importance_resampling, last_of_top
 from bonusguard.llm.jaccard_join import jaccard_join
@@ -127,6 +128,20 @@ def test_short_texts_fill_sequences_with_similar_ones(spark):
     assert len(subjects) > 5 and sum(len(s) > 1 for s in subjects.values()) <= 1
 
 
+def test_similar_texts_share_a_shard(spark, monkeypatch):
+    # Made-up texts on four subjects in turn, and copies that no cut can divide.
+    subjects = ["red apple tree garden", "blue ocean wave ship", "court judge law trial", "music piano song dance"]
+    docs = spark.createDataFrame([(i, subjects[i % 4] + f" {i}") for i in range(800)], "doc_id long, text string")
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 1500)
+    shards = defaultdict(Counter)
+    for r in pack_documents(docs, length=64).filter("start = 0").collect():
+        shards[r.sequence_id >> 32][r.doc_id % 4] += 1
+    # Dealt without regard to subject, a shard would hold about a quarter of each.
+    assert len(shards) >= 4 and sum(max(c.values()) for c in shards.values()) > 0.6 * 800
+    copies = docs.selectExpr("doc_id", "'the same text' text")
+    assert len({r.sequence_id >> 32 for r in pack_documents(copies, length=64).collect()}) > 1
+
+
 def test_mix(odd_docs, no_docs):
     rows = mixed_documents(odd_docs).collect()
     assert len(rows) == len(TEXTS) and all(r.taken <= 2 * r["size"] for r in rows)
