@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bonusguard.functions.calendar import iso_week_monday
 from bonusguard.functions.ladder import ladder
 from bonusguard.sources.schemas import RUN_KEY
 
@@ -78,6 +79,37 @@ def clawback_ledger(summary: DataFrame) -> DataFrame:
     )
 
 
+def driver_clawback_trend(summary: DataFrame, weeks: int = 4) -> DataFrame:
+    """Per driver and week with a summary row, clawback as a share of bonus over the last
+    `weeks` calendar weeks, beside the same share of as many weeks before those.
+
+    Weeks without a row add nothing but use up their place. A share is NULL without any bonus;
+    `growing` is true only when both shares are known.
+    """
+    monday = iso_week_monday(F.col("iso_year"), F.col("iso_week"))
+    per_week = summary.groupBy("driver_id", "iso_year", "iso_week").agg(F.sum("bonus_awarded").alias("b"), F.sum("clawback").alias("c"))
+    in_time = Window.partitionBy("driver_id").orderBy("week_number")
+    now, before = in_time.rangeBetween(1 - weeks, 0), in_time.rangeBetween(1 - 2 * weeks, -weeks)
+
+    def share(over):
+        bonus = F.sum("b").over(over)
+        return F.when(bonus != 0, F.sum("c").over(over) / bonus)
+
+    return (
+        per_week.withColumn("week_number", F.floor(F.datediff(monday, F.lit("1970-01-05").cast("date")) / 7))
+        .select(
+            "driver_id",
+            "iso_year",
+            "iso_week",
+            F.sum("b").over(now).alias("bonus"),
+            F.sum("c").over(now).alias("clawback"),
+            share(now).alias("clawback_share"),
+            share(before).alias("previous_share"),
+        )
+        .withColumn("growing", F.coalesce(F.col("clawback_share") > F.col("previous_share"), F.lit(False)))
+    )
+
+
 def top_clawback_drivers(summary: DataFrame, k: int = 10) -> DataFrame:
     """Per run, the `k` drivers with the largest positive clawback. Spark trims each
     partition to `k` rows before the shuffle (window group limit)."""

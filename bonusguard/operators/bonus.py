@@ -38,17 +38,18 @@ def plan_consistent(tiers: Column) -> Column:
     return plan_valid(tiers) & F.coalesce(F.forall(pairs, lambda ok: ok), F.lit(False))
 
 
-def valid_plans(bonus_plans: DataFrame) -> DataFrame:
+def valid_plans(bonus_plans: DataFrame, *also: str) -> DataFrame:
     """Usable plans with their tiers sorted ascending and their key thresholds.
 
-    Columns: city_id, tiers (ascending), min_trips, top_trips, top_bonus, n_tiers.
+    Columns: city_id, the columns named in `also`, tiers (ascending), min_trips, top_trips, top_bonus, n_tiers.
     """
     asc = sorted_tiers(F.col("tiers"))
     return (
         bonus_plans.filter(plan_valid(F.col("tiers")))
-        .select("city_id", asc.alias("tiers"))
+        .select("city_id", *also, asc.alias("tiers"))
         .select(
             "city_id",
+            *also,
             "tiers",
             F.col("tiers")[0]["trips_needed"].alias("min_trips"),
             F.get(F.col("tiers"), F.size("tiers") - 1)["trips_needed"].alias("top_trips"),

@@ -52,15 +52,17 @@ def eligible_snapshots(
     return snaps.filter(F.col("successful_order_counter") >= F.col("min_trips")).drop("min_trips")
 
 
-def latest_snapshot(eligible: DataFrame) -> DataFrame:
-    """Per run and exact external id (NULL one group), the newest qualifying snapshot.
+def latest_snapshot(eligible: DataFrame, *also: str) -> DataFrame:
+    """Per run, the columns named in `also` and exact external id (NULL one group), the newest
+    qualifying snapshot.
 
     NULL `update_ts` ranks below every time; ties go to the higher counter, then to the
     higher driver id. Drivers sharing an external id collapse into one row.
     """
     newest = F.max(F.struct("update_ts", "successful_order_counter", "driver_id")).alias("s")
-    return eligible.groupBy(*RUN_KEY, "driver_ext_id").agg(newest).select(
+    return eligible.groupBy(*RUN_KEY, *also, "driver_ext_id").agg(newest).select(
         *RUN_KEY,
+        *also,
         "driver_ext_id",
         "s.driver_id",
         "s.successful_order_counter",

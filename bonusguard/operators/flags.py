@@ -16,11 +16,12 @@ from bonusguard.operators.runs import run_month_buckets
 from bonusguard.sources.schemas import RUN_KEY
 
 
-def period_flags(fraud_orders: DataFrame, runs: DataFrame) -> DataFrame:
+def period_flags(fraud_orders: DataFrame, runs: DataFrame, *also: str) -> DataFrame:
     """Flags of each run's city dated Monday to Sunday of the run's week (both included).
 
     Flags are chosen by their own city and `yyyyMMdd` date, compared as integers. Copies
-    are kept and any state counts. Columns: run key, id, driver_id (raw), state, date.
+    are kept and any state counts. Columns: run key, id, driver_id (raw), state, date, and
+    those named in `also`.
     """
     buckets = run_month_buckets(runs).select(
         F.col("city_id").alias("r_city"),
@@ -31,7 +32,7 @@ def period_flags(fraud_orders: DataFrame, runs: DataFrame) -> DataFrame:
         F.col("month_bucket").alias("r_bucket"),
     )
     flags = fraud_orders.select(
-        "id", "driver_id", "state", "date", "launch_region_id", F.floor(F.col("date") / 100).cast("int").alias("bucket")
+        "id", "driver_id", "state", "date", "launch_region_id", *also, F.floor(F.col("date") / 100).cast("int").alias("bucket")
     )
     cond = (
         (flags["launch_region_id"] == buckets["r_city"])
@@ -39,7 +40,7 @@ def period_flags(fraud_orders: DataFrame, runs: DataFrame) -> DataFrame:
         & flags["date"].between(buckets["r_from"], buckets["r_to"])
     )
     return flags.join(buckets, cond).select(
-        F.col("r_city").alias("city_id"), "iso_year", "iso_week", "id", "driver_id", "state", "date"
+        F.col("r_city").alias("city_id"), "iso_year", "iso_week", "id", "driver_id", "state", "date", *also
     )
 
 

@@ -188,7 +188,7 @@ def counter_final_forecast(frame: DataFrame) -> DataFrame:
     """Forecast every week's final counter from its early snapshot and the previous week, by
     a log-linear regression fitted on earlier weeks only. Each week's sums are added up in
     order of time, so all regressions take one pass. The two latest weeks are marked as
-    holdout. The frame is checkpointed once, since fitting and forecasting both read it."""
+    holdout and never fitted on. The frame is checkpointed once, since fitting and forecasting both read it."""
     shared_dir(frame.sparkSession)
     frame = frame.checkpoint()
     weeks = frame.select("year", "week").distinct().orderBy(F.desc("year"), F.desc("week")).limit(2)
@@ -216,13 +216,14 @@ def counter_final_forecast(frame: DataFrame) -> DataFrame:
     inputs = [F.lit(1.0), *map(F.col, ["log_early", "log_span", "log_previous", "no_previous"])]
     size = len(inputs)
     products = [F.sum(a * b) for a in inputs for b in [*inputs, F.col("log_actual")]]
-    per_week = features.groupBy("year", "week").agg(F.array(*products).alias("sums")).orderBy("year", "week").collect()
+    per_week = features.groupBy("year", "week", "holdout").agg(F.array(*products).alias("sums")).orderBy("year", "week").collect()
     total, fitted = np.zeros((size, size + 1)), []
     for r in per_week:
         if total[0, 0] > size:
             ridge = total[:, :size] + 0.001 * total[0, 0] * np.diag([0.0] + [1.0] * (size - 1))
             fitted.append((r.year, r.week, np.linalg.lstsq(ridge, total[:, size], rcond=None)[0].tolist()))
-        total += np.array(r.sums).reshape(size, size + 1)
+        if not r.holdout:
+            total += np.array(r.sums).reshape(size, size + 1)
     weights = frame.sparkSession.createDataFrame(fitted, "year int, week int, weights array<double>")
     # Without earlier weeks to fit on, extrapolate the early counter over the whole week.
     naive = F.col("early_counter") * 168.0 / F.col("early_hours")

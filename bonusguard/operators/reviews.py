@@ -106,6 +106,29 @@ def uncleared_flagged_trips(period_flags: DataFrame, trips: DataFrame, status: D
     return flagged_trip_drivers(period_flags, trips).join(cleared_ids, "order_id", "left_anti")
 
 
+def uncleared_trips_of(
+    drivers: DataFrame, fraud_orders: DataFrame, trips: DataFrame, fraud_verifies: DataFrame, latest: DataFrame, directory: DataFrame
+) -> DataFrame:
+    """Every flagged trip of the given drivers that review has not cleared.
+
+    `drivers` has the chosen `driver_id`s, compared with the trip's own driver. Returns, last
+    driver id first, the flag's city, each external id the directory holds for the driver
+    (NULL when none), the driver and the trip. Flags without a city are left out.
+    """
+    flags = fraud_orders.filter("launch_region_id is not null").select(F.col("launch_region_id").alias("city_id"), "id").distinct()
+    chosen = of_flagged(trips, flags).select("id", "driver_id").distinct().join(drivers.select("driver_id"), "driver_id", "left_semi")
+    sessions = fraud_verifies.join(chosen.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    cleared = trip_review_status(sessions, latest).filter("cleared").select(F.col("order_id").alias("id"))
+    ext_ids = directory.select(F.col("id").alias("driver_id"), F.col("ext_id").alias("driver_ext_id")).distinct()
+    return (
+        flags.join(chosen, "id")
+        .join(cleared, "id", "left_anti")
+        .join(ext_ids, "driver_id", "left")
+        .select("city_id", "driver_ext_id", "driver_id", F.col("id").alias("order_id"))
+        .orderBy(F.desc("driver_id"), "city_id", "order_id", "driver_ext_id")
+    )
+
+
 def expand_copies(df: DataFrame, copies: Column) -> DataFrame:
     """Repeat each row `copies` times, in chunks so no single array grows large."""
     chunk = F.lit(_COPY_CHUNK)

@@ -65,6 +65,10 @@ def run_month_buckets(runs: DataFrame) -> DataFrame:
     return runs.select(*RUN_KEY, "date_from", "date_to", F.explode(buckets).alias("month_bucket"))
 
 
+# Why a request is rejected, in the order in which the reasons are tried.
+REJECTIONS = ("unknown_city", "incomplete_period", "invalid_week", "no_valid_plan")
+
+
 def requests_judged(report_requests: DataFrame, cities: DataFrame, bonus_plans: DataFrame) -> DataFrame:
     """Every report request with its resolved run and the first reason it is rejected.
 
@@ -99,10 +103,10 @@ def requests_judged(report_requests: DataFrame, cities: DataFrame, bonus_plans:
         )
     )
     reason = (
-        F.when(F.col("known_city_id").isNull(), "unknown_city")
-        .when(one_null, "incomplete_period")
-        .when(~iso_week_valid(F.col("run_year"), F.col("run_week")), "invalid_week")
-        .when(~F.coalesce(F.col("has_valid_plan"), F.lit(False)), "no_valid_plan")
+        F.when(F.col("known_city_id").isNull(), REJECTIONS[0])
+        .when(one_null, REJECTIONS[1])
+        .when(~iso_week_valid(F.col("run_year"), F.col("run_week")), REJECTIONS[2])
+        .when(~F.coalesce(F.col("has_valid_plan"), F.lit(False)), REJECTIONS[3])
     )
     return judged.select(
         "request_id",

@@ -23,8 +23,8 @@ from bonusguard.operators import runs as run_ops
 from bonusguard.operators.flags import flags_by_week
 from bonusguard.operators.reports import FraudReport
 from bonusguard.session import new_work_dir, path_exists
-from bonusguard.sources.report_tables import ReportTable, append_load
-from bonusguard.sources.schemas import DETAIL_SCHEMA, INPUT_SCHEMAS, RUN_KEY, SUMMARY_SCHEMA
+from bonusguard.sources.report_tables import ReportTable
+from bonusguard.sources.schemas import DETAIL_SCHEMA, INPUT_SCHEMAS, REJECTED_SCHEMA, RUN_KEY, SUMMARY_SCHEMA
 from bonusguard.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -55,6 +55,10 @@ def detail_table(spark: SparkSession, path: str) -> ReportTable:
     return ReportTable(spark, path, DETAIL_SCHEMA, order=[F.desc("driver_id"), F.asc("order_id")])
 
 
+def rejected_table(spark: SparkSession, path: str) -> ReportTable:
+    return ReportTable(spark, path, REJECTED_SCHEMA, key=["reason"])
+
+
 def publish_runs(tables: Tables, runs: DataFrame, targets: ReportTargets) -> DataFrame:
     """Compute and write the summary and clawback evidence of `runs`; return the summary
     as read back from its table. The evidence is derived from the written summary, so the
@@ -73,17 +77,15 @@ def publish_runs(tables: Tables, runs: DataFrame, targets: ReportTargets) -> Dat
 
 def weekly_fraud_report(spark: SparkSession, source_dir: str, targets: ReportTargets | None = None) -> DataFrame:
     """Resolve every report request into runs, publish each run's summary and clawback
-    evidence, and append the rejected requests not listed yet with their reason (one
-    `load_id` partition per job). Returns the summary table as read back, restricted to the
-    published runs."""
+    evidence, and list the rejected requests with their reason. The list is replaced, so a
+    request that is accepted by now is no longer on it. Returns the summary table as read
+    back, restricted to the published runs."""
     targets = _targets(spark, targets)
     t = Tables.from_dir(spark, source_dir)
     runs = run_ops.report_runs(t.report_requests, t.cities, t.bonus_plans)
     rejected = run_ops.rejected_report_requests(t.report_requests, t.cities, t.bonus_plans)
-    if path_exists(spark, targets.rejected):
-        listed = spark.read.schema(rejected.schema).parquet(targets.rejected).select("request_id", "reason")
-        rejected = rejected.join(listed, ["request_id", "reason"], "left_anti").select(rejected.columns)
-    append_load(rejected, targets.rejected)
+    reasons = spark.createDataFrame([(r,) for r in run_ops.REJECTIONS], "reason string")
+    rejected_table(spark, targets.rejected).replace_runs(rejected, reasons)
     return publish_runs(t, runs, targets)
 
 

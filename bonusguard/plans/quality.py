@@ -68,6 +68,12 @@ def ext_id_disagreement(spark: SparkSession, source_dir: str) -> DataFrame:
     return drivers.ext_id_disagreement(t.counter_history, t.drivers)
 
 
+def driver_ext_id_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity periods of each driver's external id, with the number of other drivers holding
+    the same id meanwhile: a renamed driver has several periods, a shared id several holders."""
+    return drivers.driver_ext_id_history(Tables.from_dir(spark, source_dir).drivers)
+
+
 def linked_driver_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Driver ids grouped into components linked by shared external ids or by flags naming
     another driver than the trip; only components of two or more ids."""

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bonusguard.operators.runs import RUN_KEY
 from bonusguard.operators import analytics, reviews
 from bonusguard.operators.reports import FraudReport
 from bonusguard.session import shared_dir
+from bonusguard.sources.schemas import DRIVER_ID, RUN_KEY
 from bonusguard.sources.tables import Tables
 
 
@@ -129,6 +129,12 @@ def clawback_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.clawback_ledger(_report(spark, source_dir).summary)
 
 
+def driver_clawback_trend(spark: SparkSession, source_dir: str, weeks: int = 4) -> DataFrame:
+    """Per driver and week, clawback as a share of bonus over the last `weeks` weeks, and
+    whether it grew against as many weeks before."""
+    return analytics.driver_clawback_trend(_report(spark, source_dir).summary, weeks)
+
+
 def top_clawback_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run, the ten drivers with the largest clawback."""
     return analytics.top_clawback_drivers(_report(spark, source_dir).summary)
@@ -139,6 +145,29 @@ def repeat_confirmed_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.repeat_confirmed_drivers(_report(spark, source_dir).confirmed_counts)
 
 
+def chosen_driver_detail(
+    spark: SparkSession,
+    source_dir: str,
+    drivers: list[int] | None = None,
+    city: int | None = None,
+    date_from: int | None = None,
+    date_to: int | None = None,
+) -> DataFrame:
+    """Every flagged trip not cleared by review of the chosen drivers (by default those with
+    confirmed fraud in two or more runs), city and flag dates (yyyyMMdd, both included)."""
+    report = _report(spark, source_dir)
+    t = report.tables
+    if drivers is None:
+        chosen = analytics.repeat_confirmed_drivers(report.confirmed_counts)
+    else:
+        chosen = spark.createDataFrame([(str(d),) for d in drivers], "driver_id string")
+        chosen = chosen.select(F.col("driver_id").cast(DRIVER_ID).alias("driver_id"))
+    flags = t.fraud_orders
+    for condition, value in (("launch_region_id = {}", city), ("date >= {}", date_from), ("date <= {}", date_to)):
+        if value is not None:
+            flags = flags.filter(condition.format(int(value)))
+    return reviews.uncleared_trips_of(chosen, flags, t.trips, t.fraud_verifies, report.latest_resolution, t.drivers)
+
 
 def clawback_confirmed_only(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per summary row, the clawback beside what it would be if only confirmed fraud trips

@@ -1,4 +1,5 @@
 """Report tables: Parquet folders partitioned by the run key, rewritten one run at a time.
+Another key, such as the reason of a rejected request, works in the same way.
 
 A job publishes a set of runs. For each of them, the table afterwards holds exactly the
 rows the job computed, and partitions of other runs are left as they were:
@@ -28,46 +29,48 @@ from bonusguard.sources.schemas import RUN_KEY
 
 
 class ReportTable:
-    """A Parquet report table at `path`, partitioned by `RUN_KEY`."""
+    """A Parquet report table at `path`, partitioned by `key` (by default the run key)."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, order: list[Column] | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType, order: list[Column] | None = None, key: list[str] = RUN_KEY
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.order = order or []
-        self.data_schema = T.StructType([f for f in schema.fields if f.name not in RUN_KEY])
+        self.key = key
+        self.data_schema = T.StructType([f for f in schema.fields if f.name not in key])
 
     def ensure(self) -> None:
         """Create the table (an empty folder with its schema) if it does not exist yet."""
         if not path_exists(self.spark, self.path):
-            self.spark.createDataFrame([], self.schema).write.mode("append").partitionBy(*RUN_KEY).parquet(self.path)
+            self.spark.createDataFrame([], self.schema).write.mode("append").partitionBy(*self.key).parquet(self.path)
 
     def read(self) -> DataFrame:
         """The whole table with declared types, columns in declared order."""
         df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
         return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
-    @staticmethod
-    def _covering(keys: list) -> Column:
+    def _covering(self, keys: list) -> Column:
         """A partition filter covering the run keys `keys`: every key column within the
         values the keys use. It selects a superset of the runs (a join narrows it), and
         lets Spark skip the files of every other partition."""
         if not keys:
             return F.lit(False)
-        return reduce(lambda a, b: a & b, [F.col(k).isin(sorted({row[k] for row in keys})) for k in RUN_KEY])
+        return reduce(lambda a, b: a & b, [F.col(k).isin(sorted({row[k] for row in keys})) for k in self.key])
 
     def _keys(self, runs: DataFrame) -> tuple[list, DataFrame]:
         """The distinct run keys of `runs`, collected (runs are few), and as a DataFrame."""
-        keys = runs.select(*RUN_KEY).distinct().collect()
-        return keys, self.spark.createDataFrame(keys, runs.select(*RUN_KEY).schema)
+        keys = runs.select(*self.key).distinct().collect()
+        return keys, self.spark.createDataFrame(keys, runs.select(*self.key).schema)
 
     def read_runs(self, runs: DataFrame) -> DataFrame:
         """The rows of the given runs, reading only their partitions."""
         keys, keyed = self._keys(runs)
-        return self.read().filter(self._covering(keys)).join(keyed, RUN_KEY, "left_semi")
+        return self.read().filter(self._covering(keys)).join(keyed, self.key, "left_semi")
 
     def _partition_path(self, run: dict) -> str:
-        return os.path.join(self.path, *[f"{k}={run[k]}" for k in RUN_KEY])
+        return os.path.join(self.path, *[f"{k}={run[k]}" for k in self.key])
 
     def replace_runs(self, rows: DataFrame, runs: DataFrame) -> None:
         """Make the table hold exactly `rows` for every run of `runs`.
@@ -81,19 +84,19 @@ class ReportTable:
         rows = rows.select(*[f.name for f in self.schema.fields]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             keys, keyed = self._keys(runs)
-            present = rows.select(*RUN_KEY).distinct()
-            stored = self.read().filter(self._covering(keys)).select(*RUN_KEY).distinct()
+            present = rows.select(*self.key).distinct()
+            stored = self.read().filter(self._covering(keys)).select(*self.key).distinct()
             emptied = (
-                keyed.join(present, RUN_KEY, "left_anti")
-                .join(stored, RUN_KEY, "left_semi")
+                keyed.join(present, self.key, "left_anti")
+                .join(stored, self.key, "left_semi")
                 .collect()
             )
-            order = [*RUN_KEY, *(self.order or self.data_schema.fieldNames())]
+            order = [*self.key, *(self.order or self.data_schema.fieldNames())]
             laid_out = rows.repartitionByRange(*order).sortWithinPartitions(*order)
             (
                 laid_out.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*RUN_KEY)
+                .partitionBy(*self.key)
                 .parquet(self.path)
             )
             empty = self.spark.createDataFrame([], self.data_schema)

@@ -86,6 +86,15 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
             T.StructField("tiers", T.ArrayType(TIER)),
         ]
     ),
+    "bonus_plan_versions": T.StructType(
+        [
+            T.StructField("version_id", T.LongType()),
+            T.StructField("city_id", T.IntegerType()),
+            T.StructField("from_year", T.IntegerType()),
+            T.StructField("from_week", T.IntegerType()),
+            T.StructField("tiers", T.ArrayType(TIER)),
+        ]
+    ),
     "report_requests": T.StructType(
         [
             T.StructField("request_id", T.LongType()),
@@ -97,7 +106,7 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# The six fact tables a warehouse import copies; the other three are configuration.
+# The six fact tables a warehouse import copies; the others are configuration.
 FACT_TABLES = ("counter_history", "fraud_orders", "trips", "fraud_verifies", "fraud_resolutions", "drivers")
 
 RUN_KEY = ["city_id", "iso_year", "iso_week"]
@@ -130,5 +139,8 @@ DETAIL_SCHEMA = T.StructType(
     ]
 )
 
+# Report requests that cannot become a run, with the first reason that applies.
+REJECTED_SCHEMA = T.StructType([*INPUT_SCHEMAS["report_requests"].fields, T.StructField("reason", T.StringType())])
+
 SUMMARY_COLUMNS = [f.name for f in SUMMARY_SCHEMA.fields]
 DETAIL_COLUMNS = [f.name for f in DETAIL_SCHEMA.fields]

@@ -18,6 +18,7 @@ TABLES = (
     "drivers",
     "cities",
     "bonus_plans",
+    "bonus_plan_versions",
     "report_requests",
 )
 

@@ -6,16 +6,16 @@ import inspect
 
 import pytest
 
-from bonusguard.plans import configuration, estimates, history, models, presentation, publish, quality, reports
+from bonusguard.plans import configuration, estimates, history, models, payroll, presentation, publish, quality, reports
 from bonusguard.sources.schemas import FACT_TABLES, INPUT_SCHEMAS
 
 QUERIES = [
     (module.__name__.rsplit(".", 1)[-1], name, fn)
-    for module in (reports, configuration, quality, publish, history, estimates, models, presentation)
+    for module in (reports, configuration, quality, publish, history, estimates, models, payroll, presentation)
     for name, fn in inspect.getmembers(module, inspect.isfunction)
     if fn.__module__ == module.__name__
     and not name.startswith("_")
-    and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]
+    and [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty] == ["spark", "source_dir"]
 ]
 
 
@@ -33,3 +33,7 @@ def test_query_on_empty_inputs(spark, empty_dir, module, name, fn):
     # The import reports one row per copied table; the quality report one row per check.
     expected = {"source_import": len(FACT_TABLES), "input_quality_report": 12}.get(name, 0)
     assert rows == expected
+
+
+def test_entry_for_a_city_without_inputs(spark, empty_dir):
+    assert publish.city_week_report_entry(spark, empty_dir, city="3412").count() == 0

@@ -44,6 +44,22 @@ def test_holdout_labels_do_not_change_training_scores(spark, sf01):
     assert joined.filter(F.abs(F.col("a.fraud_probability") - F.col("b.fraud_probability")) > 1e-9).count() == 0
 
 
+def test_final_counters_of_the_holdout_reach_no_other_forecast(spark, sf01):
+    """Doubling the counters that half the drivers end the two latest weeks with (made up for
+    the test) changes no forecast of the other half."""
+    from bonusguard.operators import models as ops
+    from bonusguard.sources.tables import Tables
+
+    frame = ops.counter_forecast_frame(Tables.from_dir(spark, sf01).counter_history)
+    latest = F.col("year") * 100 + F.col("week") >= 202653
+    changed = frame.withColumn("actual", F.when(latest & (F.col("driver_id") % 2 == 1), F.col("actual") * 2 + 50).otherwise(F.col("actual")))
+    key = ["driver_id", "city_id", "iso_year", "iso_week"]
+    a, b = (ops.counter_final_forecast(f).filter("driver_id % 2 = 0") for f in (frame, changed))
+    both = a.join(b.withColumnRenamed("forecast", "after").select(*key, "after"), key).cache()
+    assert both.filter("holdout").count() > 0 and both.count() == a.count()
+    assert both.filter(F.abs(F.col("forecast") - F.col("after")) > 1e-9).count() == 0
+
+
 def test_counter_forecast_meets_median_relative_error(spark, sf1):
     forecast = models.counter_final_forecast(spark, sf1).cache()
     assert forecast.filter(F.col("forecast") < 0).count() == 0

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from bonusguard.operators import runs as run_ops
 from bonusguard.operators.reports import FraudReport
 from bonusguard.plans import history, publish, reports
@@ -23,7 +25,7 @@ def test_weekly_report_writes_summary_and_evidence_of_requested_runs(spark, sf00
     report = FraudReport(t, runs)
     assert _same(written, report.summary)
     assert _same(publish.detail_table(spark, targets.detail).read(), report.evidence)
-    rejected = spark.read.parquet(targets.rejected).drop("load_id")
+    rejected = spark.read.parquet(targets.rejected)
     assert rejected.count() + runs.agg({"requests": "sum"}).first()[0] == t.report_requests.count()
 
     before = sorted(map(tuple, written.collect()), key=str)
@@ -31,6 +33,35 @@ def test_weekly_report_writes_summary_and_evidence_of_requested_runs(spark, sf00
     assert sorted(map(tuple, again.collect()), key=str) == before
 
 
+def test_rejected_list_holds_what_is_rejected_now(spark, tmp_path):
+    from bonusguard.sources.schemas import INPUT_SCHEMAS
+    from fixtures import golden_tables, ts
+
+    # Made-up requests: city 2 has no plan at first, "North" is no id, 2024 has no week 53.
+    asked = [(1, "1", 2, 2024, ts("2024-02-01 09:00:00")), (2, "2", 2, 2024, None), (3, "North", 2, 2024, None), (4, "1", 53, 2024, None)]
+    t = golden_tables(spark)
+    for name, schema in INPUT_SCHEMAS.items():
+        frame = spark.createDataFrame(asked, schema) if name == "report_requests" else t.table(name)
+        frame.write.parquet(str(tmp_path / f"{name}.parquet"))
+    targets = publish.ReportTargets.under(str(tmp_path / "out"))
+
+    def rejected(source):
+        publish.weekly_fraud_report(spark, str(source), targets)
+        return sorted((r.request_id, r.reason) for r in publish.rejected_table(spark, targets.rejected).read().collect())
+
+    first = [(2, "no_valid_plan"), (3, "unknown_city"), (4, "invalid_week")]
+    assert rejected(tmp_path) == first and rejected(tmp_path) == first
+    # City 2 gets a plan: its request leaves the list and becomes a run.
+    later = tmp_path / "later"
+    for name in INPUT_SCHEMAS:
+        if name != "bonus_plans":
+            spark.read.parquet(str(tmp_path / f"{name}.parquet")).write.parquet(str(later / f"{name}.parquet"))
+    plans = t.bonus_plans.unionByName(t.bonus_plans.withColumn("city_id", F.lit(2)))
+    plans.write.parquet(str(later / "bonus_plans.parquet"))
+    assert rejected(later) == first[1:]
+    assert publish.summary_table(spark, targets.summary).read().filter("city_id = 2").count() == 1
+
+
 def test_summary_as_of_after_every_load_equals_the_summary(spark, sf001):
     late = history.summary_as_of(spark, sf001, dt.datetime(2100, 1, 1))
     assert _same(late, reports.fraud_summary(spark, sf001))
