@@ -1,12 +1,15 @@
 """Pack documents into training sequences next to lexically similar ones.
 
 Documents are tokenised once and dealt to shards of bounded size by lexical similarity: a tree
-of cuts through a sample of term sketches sends similar documents to the same shard. Each
-shard builds a BM25 inverted index, with document frequencies of the whole corpus. The document that opens a sequence is the
-query; its best neighbours not used yet fill the rest. If they run out, the next document is
-taken and becomes the query. Documents are cut where a sequence
-ends and go on in the next, so no sequence has room left. What remains of a shard goes into
-sequences whose length is a power of two, which need no padding either.
+of cuts through a sample of term sketches sends similar documents to the same part. The sample
+and the tree have a fixed size; a corpus of more shards than parts orders the documents of a part
+by the sides of further planes on which their sketches lie, and cuts that order into shards.
+
+Each shard builds a BM25 inverted index, with document frequencies of the whole corpus. The
+document that opens a sequence is the query; its best neighbours not used yet fill the rest.
+If they run out, the next document is taken and becomes the query. Documents are cut where a
+sequence ends and go on in the next, so no sequence has room left. What remains of a shard goes
+into sequences whose length is a power of two, which need no padding either.
 """
 
 from __future__ import annotations
@@ -21,17 +24,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bonusguard.session import store
 
 SHARD_TOKENS = 2_000_000
-# Numbers in a document's sketch, and sampled sketches per shard and at least.
-SKETCH, SAMPLED, LEAST_SAMPLED = 64, 32, 10_000
+# Numbers in a document's sketch, parts that the tree of cuts makes at most, sampled sketches.
+SKETCH, MOST_PARTS, SAMPLED = 64, 1024, 32_768
 # Terms that more than one in so many documents hold are common.
 COMMON = 32
 END_OF_TEXT = 1
+# Has a token of its own, the one after the ranked ones, also where it stands in a text.
+TEXT_END = "<|endoftext|>"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -40,7 +45,7 @@ def tokenizer(path: str) -> tiktoken.Encoding:
     """Byte-level BPE from a file of ranks, read once per Python worker."""
     with open(path, "rb") as f:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={TEXT_END: len(ranks)})
 
 
 def parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
@@ -50,11 +55,20 @@ def parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Rec
 
 
 def tokenise(batches: Iterator[pa.RecordBatch], path: str | None) -> Iterator[pa.RecordBatch]:
-    """Token ids of each text and a closing 1, as little-endian unsigned 32-bit numbers."""
-    encode = tokenizer(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_ordinary
+    """Token ids of each text and a closing 1, as little-endian unsigned 32-bit numbers. A last
+    row has, instead of tokens, the number of this task's documents that hold each term."""
+    coder = tokenizer(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    found_in, kind = np.zeros(0, np.int64), pa.null()
     for batch in parts(batches):
-        tokens = [np.array([*encode(t.as_py()), END_OF_TEXT], "<u4").tobytes() for t in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(tokens, pa.binary())], ["id", "tokens"])
+        texts = batch.column("text").to_pylist()
+        ids = (coder.encode(t, allowed_special="all") if TEXT_END in t else coder.encode_ordinary(t) for t in texts)
+        tokens = [np.array([*i, END_OF_TEXT], "<u4").tobytes() for i in ids]
+        found = np.bincount(document_terms(*joined(tokens))[1], minlength=len(found_in))
+        found[: len(found_in)] += found_in
+        found_in, kind = found, batch.column("id").type
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(tokens, pa.binary()), pa.nulls(len(tokens), pa.binary())], ["id", "tokens", "found_in"])
+    if len(found_in):
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, kind), pa.nulls(1, pa.binary()), pa.array([found_in.tobytes()], pa.binary())], ["id", "tokens", "found_in"])
 
 
 def joined(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,26 +78,32 @@ def joined(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def document_terms(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, term and number of uses of each different term of each document, in order."""
+    # Document and term share a number, of 32 bits where both are small: that sorts fastest.
+    small = len(offsets) <= 1 << 16 and ids.max(initial=0) < 1 << 16
+    kind, bits = (np.uint32, 16) if small else (np.uint64, 32)
+    code = np.repeat(np.arange(len(offsets) - 1, dtype=kind) << kind(bits), np.diff(offsets)) | ids.astype(kind)
     # Every document closes with the same token, which makes no two of them similar.
-    code = np.sort(np.delete((np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)) << 32) | ids, offsets[1:] - 1))
-    first = np.flatnonzero(np.diff(code, prepend=-1))
-    return code[first] >> 32, code[first] & 0xFFFFFFFF, np.diff(np.r_[first, len(code)])
+    code = np.sort(np.delete(code, offsets[1:] - 1))
+    first = np.flatnonzero(np.r_[True, code[1:] != code[:-1]][: len(code)])
+    found = code[first].astype(np.int64)
+    return found >> bits, found & ((1 << bits) - 1), np.diff(np.r_[first, len(code)])
 
 
 def term_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number of this task's documents that hold each term."""
+    """Sum of the counts of several tasks."""
     total = np.zeros(0, np.int64)
-    for batch in parts(batches):
-        found = np.bincount(document_terms(*joined(batch.column("tokens").to_pylist()))[1], minlength=len(total))
-        found[: len(total)] += total
-        total = found
+    for batch in batches:
+        for counts in batch.column("found_in"):
+            found = np.frombuffer(counts.as_buffer(), np.int64)
+            total, found = (total, found) if len(total) >= len(found) else (found.copy(), total)
+            total[: len(found)] += found
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["term", "n"])
 
 
-def term_weights(tokens: DataFrame, documents: int) -> np.ndarray:
+def term_weights(counts: DataFrame, documents: int) -> np.ndarray:
     """Inverse document frequency of each term over all documents; one number per term."""
-    rows = tokens.select("tokens").mapInArrow(term_documents, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    rows = counts.mapInArrow(term_documents, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     found_in = np.zeros(int(rows["term"].max()) + 1 if len(rows) else 1)
     found_in[rows["term"].to_numpy(int)] = rows["n"]
     return np.log1p((documents - found_in + 0.5) / (found_in + 0.5))
@@ -99,7 +119,7 @@ def sketches(tokens: list[bytes], idf: np.ndarray) -> np.ndarray:
 
 
 class Shards:
-    """A tree of cuts that deals documents to shards of about equal size.
+    """A tree of cuts that deals documents to shards, or larger parts, of about equal size.
 
     Each cut is across the direction in which the sampled sketches differ most. Documents
     that no cut divides, such as many copies of one, are dealt to several shards in turn.
@@ -153,10 +173,38 @@ def sketched(batches: Iterator[pa.RecordBatch], idf: np.ndarray) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array([len(t) // 4 for t in tokens], pa.int64())], ["sketch", "size"])
 
 
-def dealt(batches: Iterator[pa.RecordBatch], idf: np.ndarray, shards: Shards) -> Iterator[pa.RecordBatch]:
+def dealt(batches: Iterator[pa.RecordBatch], idf: np.ndarray, shards: Shards, planes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Part of each document, and on which side of each plane its sketch lies."""
     for batch in parts(batches):
-        number = shards.deal(sketches(batch.column("tokens").to_pylist(), idf), batch.column("turn").to_numpy())
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("tokens"), pa.array(number)], ["id", "tokens", "shard"])
+        vectors = sketches(batch.column("tokens").to_pylist(), idf)
+        number = shards.deal(vectors, batch.column("turn").to_numpy())
+        signs = (vectors @ planes[:-1] > planes[-1]) @ (1 << np.arange(planes.shape[1])[::-1])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), batch.column("tokens"), batch.column("turn"), pa.array(number), pa.array(signs.astype(np.int64))],
+            ["id", "tokens", "turn", "shard", "signs"],
+        )
+
+
+def widest_planes(sample: np.ndarray, count: int) -> np.ndarray:
+    """Planes across the directions in which sampled sketches differ most: one column each, with
+    its place along the direction in the last row."""
+    if len(sample) < 2:
+        return np.zeros((SKETCH + 1, count), np.float32)
+    directions = np.linalg.eigh(np.cov(sample.T))[1][:, ::-1][:, :count]
+    return np.vstack([directions, np.median(sample @ directions, axis=0)]).astype(np.float32)
+
+
+def shards_of_parts(placed: DataFrame) -> DataFrame:
+    """Cut the documents of each part, in the order of their signs, into shards. Documents of
+    the same signs stay together unless they fill several shards."""
+    size = F.sum(F.octet_length("tokens") / 4)
+    cells = placed.groupBy(F.col("shard").alias("part"), "signs").agg(size.alias("size"))
+    so_far = Window.partitionBy("part").orderBy("signs").rowsBetween(Window.unboundedPreceding, 0)
+    first = F.floor((F.sum("size").over(so_far) - F.col("size")) / SHARD_TOKENS)
+    cells = cells.select("part", "signs", first.alias("first"), F.ceil(F.col("size") / SHARD_TOKENS).alias("shards"))
+    # Signs are as many as needed for about 16 cells a shard, so a part stays below 2**20.
+    number = F.shiftleft("part", 20) + F.col("first") + F.col("turn") % F.col("shards")
+    return placed.withColumnRenamed("shard", "part").join(cells, ["part", "signs"]).select("id", "tokens", number.alias("shard"))
 
 
 class Index:
@@ -264,16 +312,22 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", length: int = 2048,
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    tokens = store(texts.mapInArrow(lambda it: tokenise(it, tokenizer_path), f"id {kind}, tokens binary"), "tokens")
+    stored = store(texts.mapInArrow(lambda it: tokenise(it, tokenizer_path), f"id {kind}, tokens binary, found_in binary"), "tokens")
+    tokens = stored.filter("tokens is not null").select("id", "tokens")
     documents, total = tokens.agg(F.count("*"), F.sum(F.octet_length("tokens") / 4)).first()
-    idf, mean = term_weights(tokens, documents), (total or 0) / max(documents, 1)
+    idf = term_weights(stored.filter("found_in is not null").select("found_in"), documents)
+    mean = (total or 0) / max(documents, 1)
     shards = 1 + int(total or 0) // SHARD_TOKENS
     turn = F.xxhash64("id").bitwiseAND(2**62 - 1)
-    sampled = max(LEAST_SAMPLED, SAMPLED * shards) if shards > 1 else 0
+    sampled = SAMPLED if shards > 1 else 0
     sample = tokens.filter(turn % max(documents, 1) < sampled).select("tokens").mapInArrow(lambda it: sketched(it, idf), "sketch binary, size long").toPandas()
     vectors = np.frombuffer(b"".join(sample["sketch"]), np.float32).reshape(-1, SKETCH)
-    tree = Shards(vectors, sample["size"].to_numpy(float), shards)
-    placed = tokens.select("id", "tokens", turn.alias("turn")).mapInArrow(lambda it: dealt(it, idf, tree), f"id {kind}, tokens binary, shard long")
+    tree = Shards(vectors, sample["size"].to_numpy(float), min(shards, MOST_PARTS))
+    planes = widest_planes(vectors, min(SKETCH // 2, 4 + (shards // MOST_PARTS).bit_length()))
+    placed = tokens.select("id", "tokens", turn.alias("turn")).mapInArrow(
+        lambda it: dealt(it, idf, tree, planes), f"id {kind}, tokens binary, turn long, shard long, signs long"
+    )
+    placed = shards_of_parts(placed) if shards > MOST_PARTS else placed.select("id", "tokens", "shard")
     columns = f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     return placed.groupBy("shard").applyInPandas(lambda g: pack_shard(g, length, idf, mean), columns).withColumnRenamed("id", id_col)
 

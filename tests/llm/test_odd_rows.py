@@ -23,7 +23,7 @@ from bonusguard.llm.vector_dedup import vector_dedup
 SCHEMA = "doc_id long, text string, source string, id string, grp int, score double"
 # Made-up texts: plain words, copies, gaps of every kind and nothing at all.
 STORY = " ".join(f"word{i % 37} and{i % 11}" for i in range(120))
-TEXTS = [None, "", " \n\t", "one", "one two", STORY, STORY, STORY.replace("word5 ", "changed "), STORY + "\nLicensed under the Apache License, Version 2.0.", "é ñ\r\n  ß  x" * 20, "a" * 5000]
+TEXTS = [None, "", " \n\t", "one", "one two", STORY, STORY, STORY.replace("word5 ", "changed "), STORY + "\nLicensed under the Apache License, Version 2.0.", "é ñ\r\n  ß  x" * 20, "a" * 5000, "one<|endoftext|>  two <|endoftext|>", "word " * 400_000]
 
 
 @pytest.fixture(scope="module")
@@ -104,7 +104,7 @@ def test_packing_round_trip(odd_docs, no_docs):
         sequences[r.sequence_id].append((r.offset, r.length))
     for i, text in enumerate(TEXTS):
         ids = np.array([*whole.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
-        assert quick.encode_ordinary(text or "") == ids[:-1].tolist()
+        assert quick.encode(text or "", allowed_special="all") == ids[:-1].tolist()
         at = 0
         for r in sorted(pieces[i], key=lambda r: r.start):
             assert r.start == at and r.ids_crc32 == zlib.crc32(ids[at : at + r.length].tobytes())
@@ -138,6 +138,13 @@ def test_similar_texts_share_a_shard(spark, monkeypatch):
         shards[r.sequence_id >> 32][r.doc_id % 4] += 1
     # Dealt without regard to subject, a shard would hold about a quarter of each.
     assert len(shards) >= 4 and sum(max(c.values()) for c in shards.values()) > 0.6 * 800
+    # More shards than the tree has parts: planes of the whole sample divide the rest, less well.
+    monkeypatch.setattr(packing, "MOST_PARTS", 2)
+    finer = defaultdict(Counter)
+    for r in pack_documents(docs, length=64).filter("start = 0").collect():
+        finer[r.sequence_id >> 32][r.doc_id % 4] += 1
+    assert len(finer) >= 4 and sum(map(Counter.total, finer.values())) == 800
+    assert sum(max(c.values()) for c in finer.values()) > 0.4 * 800
     copies = docs.selectExpr("doc_id", "'the same text' text")
     assert len({r.sequence_id >> 32 for r in pack_documents(copies, length=64).collect()}) > 1
 
