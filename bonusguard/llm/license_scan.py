@@ -25,14 +25,23 @@ LICENSES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("LGPL", "under the terms of the GNU Lesser General Public License"),
+    ("AGPL", "under the terms of the GNU Affero General Public License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-SA-4.0", "CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("All-rights-reserved", "All rights reserved"),
 ]
 
 # Word triples in a window, and from one window to the next. A run of up to three triples
-# always lies whole in some window.
-WINDOW, STEP = 4, 2
+# always lies whole in some window. Notices below SHORT triples have windows of one triple.
+WINDOW, STEP, SHORT = 4, 2, 3
 
 
 def band_count(similarity: float, probability: float) -> int:
@@ -75,25 +84,34 @@ def license_scan(
 ) -> DataFrame:
     """Licenses whose notice a document contains.
 
-    `templates` has license and notice, a configured list of five words or more each. A
+    `templates` has license and notice, a configured list of three words or more each. A
     template is found if at least `containment` of its word triples occur within its own
     length of a retrieved window. Returns the id, license and containment, one row for each
-    license found in a document. NULL and empty texts have none. Ids must be unique; other
-    columns are ignored.
+    license found in a document. NULL and empty texts have none, nor have templates of fewer
+    words. Ids must be unique; other columns are ignored.
     """
     # A notice of three triples fills three quarters of a window, a longer one some window.
     bands = band_count((WINDOW - 1) / WINDOW, probability)
     known = store(
         templates.select("license", F.array_distinct(triples(F.col("notice"))).alias("wanted"), triples(F.col("notice")).alias("h"))
-        .filter(F.size("wanted") > 2),
+        .filter(F.size("wanted") > 0),
         "license-templates",
     )
     template = F.xxhash64("license", "wanted")
-    keys = banded_windows(known.select(template.alias("id"), "h"), bands, 1).select(F.col("id").alias("template"), "band")
+    is_short = F.size("wanted") < SHORT
+    keys = banded_windows(known.filter(~is_short).select(template.alias("id"), "h"), bands, 1).select(F.col("id").alias("template"), "band")
+    # A window of one triple is its own MinHash, so its only band is the triple.
+    short = known.filter(is_short).select(template.alias("template"), F.explode("wanted").alias("band"))
+    short_bands = [r.band for r in short.select("band").distinct().collect()]
     source = docs.select(F.col(id_col).alias("id"), "text")
-    windows = banded_windows(source.select("id", triples(F.col("text")).alias("h")), bands, STEP)
+    hashed = source.select("id", triples(F.col("text")).alias("h"))
     # The templates are a configured list, so their bands are few.
-    met = store(windows.join(F.broadcast(keys.distinct()), "band").select("id", "at", "template").distinct(), "license-windows")
+    met = banded_windows(hashed, bands, STEP).join(F.broadcast(keys.distinct()), "band")
+    if short_bands:
+        single = F.filter(F.transform("h", lambda h, i: F.struct(i.alias("at"), h.alias("band"))), lambda w: w["band"].isin(short_bands))
+        single = hashed.select("id", F.explode(single).alias("w")).select("id", "w.at", "w.band")
+        met = met.unionByName(single.join(F.broadcast(short), "band"))
+    met = store(met.select("id", "at", "template").distinct(), "license-windows")
     places = met.groupBy("id").agg(F.collect_set(F.struct("template", "at")).alias("places"))
     hashed = source.join(places, "id").select("id", triples(F.col("text")).alias("h"), "places")
     near = hashed.select("id", "h", F.explode("places").alias("p"))

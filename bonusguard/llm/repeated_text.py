@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from bonusguard.llm.blocks import in_blocks
 from bonusguard.llm.hashing import BASE, BASE_INVERSE, mix, powers, text_chunks
-from bonusguard.session import store
+from bonusguard.session import discard, store
 
 # Bytes of text in one side of a shard.
 SHARD_BYTES = 1_500_000
@@ -247,8 +247,11 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", length: int =
     shards = in_blocks(parts.drop("keys").join(alike, "id", "left_semi"), "anchor", F.length("bytes"), SHARD_BYTES, SHARD_BYTES)
     searched = shards.groupBy("block").applyInPandas(lambda g: repeats(g, length), f"id {kind}, start bigint, end bigint")
     spans = equal.unionByName(searched).distinct().groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = store(spans, "repeated-spans")
+    for table in (found, kinds, parts, alike):
+        discard(table)
     return (
-        texts.join(store(spans, "repeated-spans"), "id", "left")
+        texts.join(spans, "id", "left")
         .mapInArrow(cut, f"id {kind}, kept binary, n_removed bigint, spans array<struct<start: bigint, end: bigint>>")
         .withColumnRenamed("id", id_col)
     )

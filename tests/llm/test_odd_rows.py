@@ -91,6 +91,19 @@ def test_licenses(spark, odd_docs, no_docs):
     assert license_scan(no_docs, templates).count() == 0
 
 
+def test_every_notice_is_found_where_plain_search_finds_it(spark):
+    # Made-up documents: each notice alone, inside other text, in capitals, wrapped, or cut short.
+    plain = lambda t: " " + " ".join(re.findall("[a-z0-9]+", t.lower())) + " "
+    texts = []
+    for _, notice in LICENSES:
+        half = " ".join(notice.split()[: len(notice.split()) // 2])
+        texts += [notice, f"{STORY} {notice}. {STORY}", "x " + notice.upper() + "!", notice.replace(" ", "\n  "), f"{STORY} {half} {STORY}"]
+    texts += [STORY, "all rights, reserved words", "All rights are reserved"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_scan(docs, spark.createDataFrame(LICENSES, "license string, notice string"), containment=1.0).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, t in enumerate(texts) for name, notice in LICENSES if plain(notice) in plain(t)}
+
+
 def test_packing_round_trip(odd_docs, no_docs):
     import os
 
