@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,11 +69,29 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     df.write.parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     table.stored_at = path
+    _stored[path] = table
     return table
 
 
+# Tables that `store` made in this process and nothing has deleted yet.
+_stored: dict[str, DataFrame] = {}
+
+
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete, at the end of the block, the tables that `store` made in it, but for those passed
+    to the function it gives."""
+    before, kept = set(_stored), []
+    try:
+        yield lambda table: kept.append(table.stored_at) or table
+    finally:
+        for path in set(_stored) - before - set(kept):
+            discard(_stored[path])
+
+
 def discard(table: DataFrame) -> None:
     """Delete the files of a table that `store` made in this process."""
+    _stored.pop(table.stored_at, None)
     spark = table.sparkSession
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table.stored_at)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -5,11 +5,15 @@ as the next stage's documents:
 
 1. toxicity: documents scored toxic go.
 2. near_duplicates: one document of each group of near copies stays.
-3. repeated_text: strings of 400 bytes that occur more than once are cut; documents that
-   consist of nothing else go.
+3. repeated_text: strings of 250 bytes (some 45 words) that occur more than once are cut;
+   documents that consist of nothing else go.
 4. source_mix: sources are brought to their target sizes; a document that is used twice
    occurs twice.
 5. packing: the pieces of every document in sequences of 2048 tokens.
+
+In every stage a NULL text counts as empty: it is never toxic, near a copy or cut, has no size
+in the mix and is packed as its closing token only. Rows with NULL ids go with the first stage, as
+no decision about them could be told apart. An empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -22,7 +26,10 @@ from bonusguard.llm.packing import pack_documents
 from bonusguard.llm.repeated_text import remove_repeated_text
 from bonusguard.llm.source_mixing import mixed_documents
 from bonusguard.llm.toxicity import toxicity
-from bonusguard.session import store
+from bonusguard.session import discard, store, temporary_tables
+
+# Passages of 50 words take about 300 bytes, those of short words 250.
+REPEATED_BYTES = 250
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +45,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A cut may split a character; what is left of it goes too."""
-    cut = remove_repeated_text(docs).filter("n_removed > 0")
+    cut = remove_repeated_text(docs, length=REPEATED_BYTES).filter("n_removed > 0")
     text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
     changed = store(cut.select("doc_id", text.alias("_cut")), "cut-texts")
     joined = docs.join(changed, "doc_id", "left").filter("_cut is null or _cut != ''")
@@ -71,5 +78,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES[:-1]:
-        docs = store(stage(spark, docs, sf_dir), f"stage-{name}")
+        with temporary_tables() as keep:
+            done = keep(store(stage(spark, docs, sf_dir), f"stage-{name}"))
+        if hasattr(docs, "stored_at"):
+            discard(docs)
+        docs = done
     return STAGES[-1][1](spark, docs, sf_dir)
