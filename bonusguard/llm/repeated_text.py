@@ -27,6 +27,8 @@ from bonusguard.llm.blocks import in_blocks
 from bonusguard.llm.hashing import BASE, BASE_INVERSE, mix, powers, text_chunks
 from bonusguard.session import discard, store
 
+# Bytes of text searched for anchors at a time; some twelve numbers are held for each.
+CHUNK_BYTES = 1 << 18
 # Bytes of text in one side of a shard.
 SHARD_BYTES = 1_500_000
 # Stretches around an anchor by which surroundings are matched before the search.
@@ -46,7 +48,7 @@ def anchors(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterat
     first to the end of the last window that has this anchor, with a hash of that text."""
     width = length - gram + 1
     for batch in batches:
-        for first, data, offsets in text_chunks(batch.column("text")):
+        for first, data, offsets in text_chunks(batch.column("text"), CHUNK_BYTES):
             sums = np.zeros(len(data) + 1, np.uint64)
             np.cumsum((data + np.uint64(1)) * powers(BASE, len(data)), out=sums[1:])
             inverse = powers(BASE_INVERSE, len(data) + 1)

@@ -129,7 +129,7 @@ def pieces(written: str) -> list[str]:
 class Reader:
     """Turns texts into features, remembering what it has worked out for each word."""
 
-    def __init__(self, model: np.ndarray, most_words: int = 150_000):
+    def __init__(self, model: np.ndarray, most_words: int = 50_000):
         # A plain list answers single lookups fastest.
         self.model, self.most, self.words = model.tolist(), most_words, {}
 
@@ -240,7 +240,7 @@ def scores(batches: Iterator[pa.RecordBatch], model: np.ndarray, weights: dict[s
                 weight = word_weight.get(word)
                 if weight is None:
                     weight = max((weights.get(f, 0.0) for f in reader.work_out(word)), default=0.0)
-                    if len(word_weight) >= reader.most:
+                    if len(word_weight) >= 2 * reader.most:
                         word_weight.clear()
                     word_weight[word] = weight
                 total += weight
