@@ -240,7 +240,7 @@ def scores(batches: Iterator[pa.RecordBatch], model: np.ndarray, weights: dict[s
                 weight = word_weight.get(word)
                 if weight is None:
                     weight = max((weights.get(f, 0.0) for f in reader.work_out(word)), default=0.0)
-                    if len(word_weight) >= 2 * reader.most:
+                    if len(word_weight) >= 3 * reader.most:
                         word_weight.clear()
                     word_weight[word] = weight
                 total += weight
