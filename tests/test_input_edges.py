@@ -40,5 +40,8 @@ def test_forecast_ignores_later_weeks(spark):
     frame = spark.createDataFrame(
         rows, "driver_id long, launch_region_id int, year int, week int, actual long, early_counter long, early_hours double, previous_actual long"
     )
-    early = lambda df: {(r.driver_id, r.iso_week): r.forecast for r in counter_final_forecast(df).filter("iso_week <= 44").collect()}
-    assert early(frame) == early(frame.filter("week <= 44"))
+    upto = lambda df, week: {(r.driver_id, r.iso_week): r.forecast for r in counter_final_forecast(df).filter(f"iso_week <= {week}").collect()}
+    changed = frame.withColumn("actual", F.expr("if(week > 44, actual * 3, actual)"))
+    assert upto(frame, 44) == upto(changed, 44)
+    # The last two weeks of a history are never fitted on, so without the later weeks 43 is the last one to compare.
+    assert upto(frame, 43) == upto(frame.filter("week <= 44"), 43)
