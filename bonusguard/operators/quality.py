@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bonusguard.operators.counters import latest_counter_per_driver
@@ -13,69 +13,62 @@ from bonusguard.functions.ids import normalize_driver_id
 from bonusguard.sources.tables import Tables
 
 
-def _check(table: str, check: str, counted: DataFrame) -> DataFrame:
-    """One report row from a DataFrame holding a single column `n`."""
-    return counted.select(
-        F.lit(table).alias("table_name"),
-        F.lit(check).alias("check_name"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("bad_rows"),
-    )
-
+def _bad_rows(table: str, rows: DataFrame, **checks: Column) -> DataFrame:
+    """One report row per check from one aggregate over `rows`; each check is a number per row."""
+    totals = rows.agg(*[F.coalesce(F.sum(bad), F.lit(0)).cast("bigint").alias(name) for name, bad in checks.items()])
+    lines = [F.struct(F.lit(name).alias("check_name"), F.col(name).alias("bad_rows")) for name in checks]
+    return totals.select(F.lit(table).alias("table_name"), F.inline(F.array(*lines)))
 
-def _rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n"))
 
-
-def _repeated_id_rows(df: DataFrame, key: str) -> DataFrame:
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") > 1).agg(F.sum("c").alias("n"))
+def _when(condition: Column, rows: Column | None = None) -> Column:
+    return F.when(condition, F.lit(1) if rows is None else rows)
 
 
 def input_quality_report(t: Tables) -> DataFrame:
-    """Twelve (table, check) rows with the number of offending rows (possibly 0)."""
-    flag_ids = t.fraud_orders.select("id").distinct()
-    trip_ids = t.trips.select("id").distinct()
-    session_ids = t.fraud_verifies.select(F.col("id").alias("session_id")).distinct()
-    resolution_cols = ["id", "order_pattern_id", "session_id", "resolution", "created_ts"]
+    """Twelve (table, check) rows with the number of offending rows (possibly 0).
+
+    Tables are counted per id before they are joined, so each is shuffled once by its id and
+    all checks of a table share one pass.
+    """
+    n = F.count(F.lit(1))
+    bad_driver = F.col("driver_id").isNotNull() & normalize_driver_id(F.col("driver_id")).isNull()
+    trips = t.trips.groupBy("id").agg(n.alias("trips"))
+    flags = t.fraud_orders.groupBy("id").agg(n.alias("flags"), F.count_if(bad_driver).alias("bad_drivers"))
+    reviews = t.fraud_verifies.groupBy(F.col("order_id").alias("id")).agg(n.alias("sessions"))
+    flagged = flags.join(trips, "id", "left")
+    sessions = t.fraud_verifies.select(F.col("id").alias("session_id")).distinct().withColumn("known", F.lit(True))
+    verdicts = t.fraud_resolutions.groupBy("id", "order_pattern_id", "session_id", "resolution", "created_ts").agg(n.alias("copies"))
     week_end = next_monday_start(F.col("year"), F.col("week"))
+    late = iso_week_valid(F.col("year"), F.col("week")) & (F.col("update_ts") >= week_end)
     checks = [
-        _check("trips", "repeated_id", _repeated_id_rows(t.trips, "id")),
-        _check("fraud_orders", "repeated_id", _repeated_id_rows(t.fraud_orders, "id")),
-        _check(
+        _bad_rows("trips", trips, repeated_id=_when(F.col("trips") > 1, F.col("trips"))),
+        _bad_rows(
             "fraud_orders",
-            "bad_driver_id",
-            _rows(t.fraud_orders.filter(F.col("driver_id").isNotNull() & normalize_driver_id(F.col("driver_id")).isNull())),
-        ),
-        _check("fraud_orders", "no_trip", _rows(t.fraud_orders.join(trip_ids, "id", "left_anti"))),
-        _check(
-            "fraud_verifies",
-            "no_flag",
-            _rows(
-                t.fraud_verifies.join(
-                    flag_ids.select(F.col("id").alias("order_id")), "order_id", "left_anti"
-                )
-            ),
+            flagged,
+            repeated_id=_when(F.col("flags") > 1, F.col("flags")),
+            bad_driver_id=F.col("bad_drivers"),
+            no_trip=_when(F.col("trips").isNull(), F.col("flags")),
         ),
-        _check(
+        _bad_rows("fraud_verifies", reviews.join(flags.select("id"), "id", "left_anti"), no_flag=F.col("sessions")),
+        _bad_rows(
             "fraud_resolutions",
-            "exact_copy",
-            t.fraud_resolutions.groupBy(*resolution_cols)
-            .agg(F.count(F.lit(1)).alias("c"))
-            .agg(F.sum(F.col("c") - 1).alias("n")),
+            verdicts.join(sessions, "session_id", "left"),
+            exact_copy=F.col("copies") - 1,
+            no_session=_when(F.col("known").isNull(), F.col("copies")),
+            null_pattern=_when(F.col("order_pattern_id").isNull(), F.col("copies")),
         ),
-        _check("fraud_resolutions", "no_session", _rows(t.fraud_resolutions.join(session_ids, "session_id", "left_anti"))),
-        _check("fraud_resolutions", "null_pattern", _rows(t.fraud_resolutions.filter(F.col("order_pattern_id").isNull()))),
-        _check("counter_history", "null_update_ts", _rows(t.counter_history.filter(F.col("update_ts").isNull()))),
-        _check(
+        _bad_rows(
             "counter_history",
-            "late_update",
-            _rows(
-                t.counter_history.filter(
-                    iso_week_valid(F.col("year"), F.col("week")) & (F.col("update_ts") >= week_end)
-                )
-            ),
+            t.counter_history,
+            null_update_ts=_when(F.col("update_ts").isNull()),
+            late_update=_when(late),
+            null_ext_id=_when(F.col("driver_ext_id").isNull()),
+        ),
+        _bad_rows(
+            "drivers",
+            t.drivers.groupBy("id").agg(n.alias("rows")),
+            repeated_id=_when(F.col("rows") > 1, F.col("rows")),
         ),
-        _check("counter_history", "null_ext_id", _rows(t.counter_history.filter(F.col("driver_ext_id").isNull()))),
-        _check("drivers", "repeated_id", _repeated_id_rows(t.drivers, "id")),
     ]
     return reduce(DataFrame.unionByName, checks)
 
@@ -121,6 +114,7 @@ def flag_rate_by_city_week(trips: DataFrame, fraud_orders: DataFrame) -> DataFra
             iso_year(F.to_date("created_ts")).alias("iso_year"),
             iso_week(F.to_date("created_ts")).alias("iso_week"),
         )
+        .repartition("id")  # serves both the distinct and the join
         .distinct()
     )
     flagged_ids = fraud_orders.select("id").distinct().withColumn("is_flagged", F.lit(True))
