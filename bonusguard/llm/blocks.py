@@ -44,6 +44,33 @@ def in_blocks(members: DataFrame, group: str, weight: Column, most_weight: int,
     )
 
 
+def distinct_buckets(each: DataFrame) -> DataFrame:
+    """Buckets of two or more members of `each(id, table, grp)`, where a row says that an id is in
+    bucket `grp` of a hash table.
+
+    Of buckets with the same members only that of the first table is kept, so the first bucket
+    in which two members meet is always among them. Returns grp, first (its smallest id) and m
+    (its number of members).
+    """
+    members = each.groupBy("grp").agg(
+        F.min("table").alias("table"), F.min("id").alias("first"), F.count("*").alias("m"), F.bit_xor(F.xxhash64("id")).alias("ids")
+    )
+    same = members.filter("m > 1").groupBy("ids", "first", "m").agg(F.min(F.struct("table", "grp")).alias("b"))
+    return same.select("b.grp", "first", "m")
+
+
+def drop_earlier_meetings(linked: np.ndarray, left: dict, right: dict) -> np.ndarray:
+    """Unlink pairs that share the key of an earlier table than the one compared, so that a pair
+    meeting in several buckets counts once. `keys` holds each member's key in every table."""
+    if left["table"][0] > 0 and linked.any():
+        a, b = np.nonzero(linked)
+        k, m = (np.stack(side["keys"])[:, : left["table"][0]] for side in (left, right))
+        for start in range(0, len(a), 1 << 16):
+            x, y = a[start : start + (1 << 16)], b[start : start + (1 << 16)]
+            linked[x, y] = (k[x] != m[y]).all(axis=1)
+    return linked
+
+
 def roots(linked: np.ndarray) -> np.ndarray:
     """Smallest index reachable from each index over a symmetric boolean matrix."""
     root = np.full(len(linked), -1)

@@ -5,9 +5,11 @@
 2. Texts sharing a band hash are candidates. Each bucket links its members to its smallest
    one, and connected components turn these stars into candidate groups; a bucket is never
    expanded into pairs.
-3. Inside a group every pair is verified on its full n-gram sets, block against block. A
-   large group is spread over many tasks, and only counts and one link per text leave a
-   block.
+3. A family of near copies shares many buckets, so it is compared once, as a whole. Texts that
+   only hang together in chains, say by common boilerplate, are compared bucket by bucket.
+   Whichever takes fewer comparisons is chosen for each candidate group.
+4. Pairs are verified on their full n-gram sets, block against block. A large group is spread
+   over many tasks, and only counts and one link per text leave a block.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bonusguard.llm.blocks import in_blocks, linked_counts
+from bonusguard.llm.blocks import distinct_buckets, drop_earlier_meetings, in_blocks, linked_counts
 from bonusguard.llm.hashing import mix, ngram_hashes, text_chunks, word_hashes
 from bonusguard.operators.graph import connected_components
 from bonusguard.session import store
@@ -39,7 +41,7 @@ def band_settings(similarity: float, recall: float, rows: int = 6) -> tuple[int,
 
 
 def signatures(batches: Iterator[pa.RecordBatch], n: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
-    """Band hashes of each text; an empty list for a text without words."""
+    """Number of n-grams and band hashes of each text; no hashes for a text without words."""
     seeds = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
         for first, data, offsets in text_chunks(batch.column("text")):
@@ -55,7 +57,7 @@ def signatures(batches: Iterator[pa.RecordBatch], n: int, bands: int, rows: int)
             sizes[full + 1] = bands
             lists = pa.ListArray.from_arrays(np.cumsum(sizes, dtype=np.int32), pa.array(keys.ravel().view(np.int64)))
             ids = batch.column("id").slice(first, len(offsets) - 1)
-            yield pa.RecordBatch.from_arrays([ids, lists], ["id", "bands"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(before), pa.int64()), lists], ["id", "n", "keys"])
 
 
 def ngram_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
@@ -64,15 +66,13 @@ def ngram_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordB
         for first, data, offsets in text_chunks(batch.column("text")):
             grams, before = ngram_hashes(*word_hashes(data, offsets), n)
             sets = [np.unique(grams[a:b]) for a, b in zip(before, before[1:])]
-            part = batch.slice(first, len(offsets) - 1)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), part.column("grp"), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64())],
-                ["id", "grp", "grams", "n"],
-            )
+            ids = batch.column("id").slice(first, len(offsets) - 1)
+            yield pa.RecordBatch.from_arrays([ids, pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "grams"])
 
 
 def similar(left: dict, right: dict, threshold: float) -> np.ndarray:
-    """Which texts of two blocks have n-gram sets of Jaccard similarity >= threshold."""
+    """Which texts of two blocks have n-gram sets of Jaccard similarity >= threshold and share no
+    bucket of an earlier band."""
     grams = [np.frombuffer(b, np.uint64) for side in (left, right) for b in side["grams"]]
     sizes = np.array([len(g) for g in grams])
     _, column, uses = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
@@ -91,7 +91,32 @@ def similar(left: dict, right: dict, threshold: float) -> np.ndarray:
         has[row[a:b], column[a:b] - start] = 1
         common += has[:n] @ has[n:].T
     union = sizes[:n, None] + sizes[None, n:] - common
-    return common >= threshold * union - 1e-4
+    return drop_earlier_meetings(common >= threshold * union - 1e-4, left, right)
+
+
+def candidate_groups(signed: DataFrame) -> DataFrame:
+    """Groups whose members have to be compared, from `signed(id, n, keys)`.
+
+    Returns id, n, grp and table, the band whose bucket the group is, or 0 for candidates
+    compared as a whole. Each pair that shares a bucket meets in a group, and it meets first in
+    the group of the first band it shares.
+    """
+    each = signed.select("id", "n", F.posexplode("keys").alias("table", "grp"))
+    buckets = store(distinct_buckets(each), "buckets")
+    met = store(each.join(buckets.select("grp", "first"), "grp"), "candidates")
+    joined = connected_components(met.filter("id != first").select(F.col("id").alias("src"), F.col("first").alias("dst")))
+    joined = store(joined.select(F.col("node").alias("id"), "component"), "candidate-components")
+    squares = lambda m: F.sum(F.col(m).cast("double") * F.col(m))
+    apart = buckets.join(joined, F.col("first") == F.col("id")).groupBy("component").agg(squares("m").alias("apart"))
+    sizes = joined.groupBy("component").agg(F.count("*").cast("double").alias("size"))
+    # Both ways compare every pair that shares a bucket; the one with fewer comparisons is taken.
+    chosen = joined.join(sizes.join(apart, "component").select("component", F.expr("size * size <= apart").alias("whole")), "component")
+    chosen = store(chosen, "chosen-groups")
+    whole = chosen.filter("whole").join(signed.select("id", "n"), "id")
+    whole = whole.select("id", "n", F.concat(F.lit("all "), F.col("component").cast("string")).alias("grp"), F.lit(0).alias("table"))
+    return whole.unionByName(
+        met.join(chosen.filter("not whole").select("id"), "id").select("id", "n", F.col("grp").cast("string").alias("grp"), "table")
+    )
 
 
 def jaccard_join(
@@ -115,24 +140,22 @@ def jaccard_join(
     copies = source.select("id", F.md5("text").alias("digest"))
     firsts = copies.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     members = store(copies.join(firsts, "digest").select("id", "first", "copies"), "text-copies")
-    signed = source.mapInArrow(lambda it: signatures(it, n, bands, rows), f"id {kind}, bands array<bigint>")
-    signed = store(signed.join(members.filter("id = first"), "id").select("id", "copies", "bands"), "signatures")
-    each = signed.select("id", F.explode("bands").alias("band"))
-    buckets = each.groupBy("band").agg(F.min("id").alias("dst"), F.count("*").alias("n")).filter("n > 1")
-    stars = each.join(buckets, "band").filter("id != dst").select(F.col("id").alias("src"), "dst")
-    groups = store(connected_components(stars).select(F.col("node").alias("id"), F.col("component").alias("grp")), "candidates")
+    signed = source.mapInArrow(lambda it: signatures(it, n, bands, rows), f"id {kind}, n bigint, keys array<bigint>")
+    signed = store(signed.join(members.filter("id = first"), "id").select("id", "copies", "n", "keys"), "signatures")
+    groups = store(candidate_groups(signed), "groups")
     sets = store(
-        source.join(groups, "id").mapInArrow(lambda it: ngram_sets(it, n), f"id {kind}, grp {kind}, grams binary, n bigint")
-        .join(signed.select("id", "copies"), "id"),
+        source.join(groups.select("id").distinct(), "id")
+        .mapInArrow(lambda it: ngram_sets(it, n), f"id {kind}, grams binary")
+        .join(signed.select("id", "copies", "keys"), "id"),
         "ngram-sets",
     )
-    blocks = in_blocks(sets, "grp", F.col("n"), BLOCK_NGRAMS, BLOCK_TEXTS)
+    blocks = in_blocks(groups, "grp", F.col("n"), BLOCK_NGRAMS, BLOCK_TEXTS).drop("n").join(sets, "id")
     found = store(linked_counts(blocks, kind, lambda a, b: similar(a, b, similarity)), "links")
     classes = connected_components(found.filter("root != id").select(F.col("id").alias("src"), F.col("root").alias("dst")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     per_text = links.join(classes.withColumnRenamed("node", "id"), "id", "left").select(F.col("id").alias("first"), "links", "component")
     return (
-        members.join(signed.select(F.col("id").alias("first"), (F.size("bands") == 0).alias("blank")), "first")
+        members.join(signed.select(F.col("id").alias("first"), (F.size("keys") == 0).alias("blank")), "first")
         .join(per_text, "first", "left")
         .select(
             F.col("id").alias(id_col),

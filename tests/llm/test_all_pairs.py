@@ -7,7 +7,7 @@ from itertools import combinations
 
 import numpy as np
 
-from bonusguard.llm.jaccard_join import jaccard_join
+from bonusguard.llm.jaccard_join import candidate_groups, jaccard_join
 from bonusguard.llm.vector_dedup import vector_dedup
 
 
@@ -46,6 +46,16 @@ def test_texts(spark):
     assert len(links) > 50
 
 
+def test_chains_form_no_large_group(spark):
+    # Made-up band keys: 200 texts that each share a bucket with the next one only, and a family
+    # of 30 that share all buckets.
+    rows = [(i, 100, [i // 2, 1000 + (i + 1) // 2]) for i in range(200)] + [(i, 100, [-1, -2]) for i in range(500, 530)]
+    groups = {}
+    for r in candidate_groups(spark.createDataFrame(rows, "id long, n long, keys array<long>")).collect():
+        groups.setdefault(r.grp, []).append(r.id)
+    assert sorted(sorted(g) for g in groups.values()) == [[i, i + 1] for i in range(199)] + [list(range(500, 530))]
+
+
 def test_vectors(spark):
     # Made-up vectors: noisy copies around a few centres, in two labels.
     rng = np.random.default_rng(9)
