@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bonusguard.operators.counters import latest_counter_per_driver
@@ -105,22 +105,30 @@ def counter_trip_reconciliation(counter_history: DataFrame, trips: DataFrame) ->
 
 def flag_rate_by_city_week(trips: DataFrame, fraud_orders: DataFrame) -> DataFrame:
     """Per city and ISO week of trip creation, the share of completed trips flagged (by id,
-    whatever the flag's own city or date)."""
+    whatever the flag's own city or date).
+
+    Copies of a trip are told apart in sorted order, which also serves the join: a hash table
+    of all trips of a task would take several times the memory.
+    """
+    copies = Window.partitionBy("id", "city_id", "monday").orderBy("id")
     completed = (
         trips.filter((F.col("status") == "complete") & F.col("launch_region_id").isNotNull())
-        .select(
-            "id",
-            F.col("launch_region_id").alias("city_id"),
-            iso_year(F.to_date("created_ts")).alias("iso_year"),
-            iso_week(F.to_date("created_ts")).alias("iso_week"),
-        )
-        .repartition("id")  # serves both the distinct and the join
-        .distinct()
+        .select("id", F.col("launch_region_id").alias("city_id"), F.trunc(F.to_date("created_ts"), "week").alias("monday"))
+        .repartition("id")  # serves both the copies and the join
+        .withColumn("copy", F.row_number().over(copies))
+        .filter("copy = 1")
     )
     flagged_ids = fraud_orders.select("id").distinct().withColumn("is_flagged", F.lit(True))
     return (
         completed.join(flagged_ids, "id", "left")
-        .groupBy("city_id", "iso_year", "iso_week")
+        .groupBy("city_id", "monday")
         .agg(F.count(F.lit(1)).alias("trips"), F.count_if(F.col("is_flagged").isNotNull()).alias("flagged"))
-        .withColumn("flag_rate", (F.col("flagged") / F.col("trips")).cast("double"))
+        .select(
+            "city_id",
+            iso_year(F.col("monday")).alias("iso_year"),
+            iso_week(F.col("monday")).alias("iso_week"),
+            "trips",
+            "flagged",
+            (F.col("flagged") / F.col("trips")).cast("double").alias("flag_rate"),
+        )
     )

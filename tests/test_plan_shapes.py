@@ -102,3 +102,9 @@ def test_latest_per_key_is_an_aggregate_not_a_window(spark, sf001):
     for df in (reports.latest_snapshot(spark, sf001), reports.latest_resolution(spark, sf001)):
         plan = _plan(df)
         assert "Window" not in plan and "Aggregate" in plan
+
+
+def test_flag_rate_keeps_no_hash_table_of_all_trips(spark, sf001):
+    plan = _plan(quality.flag_rate_by_city_week(spark, sf001))
+    grouped = [line for line in plan.splitlines() if "HashAggregate(keys=[id#" in line]
+    assert grouped and not any("city_id" in line for line in grouped)  # only the flags' ids
