bonus_deciding_trips: shuffle trips by hour once, join them to flags once

Symptom: The query shuffled about ten times the size of the tables it reads.
Evidence: With 5.2 million trips (0.05 GB), 515 MB were written and 607 MB read. All trips were sent to their flags twice, as one use of them had a filter the other lacked, then dealt out by hour twice, and nearly every hour went back to the trips.
Fix: Counting and ordering use one shuffle by driver and hour, and only hours that hold a deciding trip are joined back and put in order.
Effect: at 1 GB of input CPU 1288 -> 941 s, shuffle 6.19 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 646 -> 503 MB; at 6 GB of input CPU 5695 -> 4399 s, shuffle 37.91 -> 22.82 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 2.94 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1205 -> 972 s, shuffle 6.19 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 646 -> 503 MB.

@@ -19,13 +19,13 @@ def bonus_deciding_trips(trips: DataFrame, fraud_orders: DataFrame, runs: DataFr
     same one if no earlier trip was. Copies of rows change nothing. `runs` carry the plan's
     `tiers`.
 
-    Trips are counted per hour first. Only hours that can hold a deciding trip are then put in
+    Trips are counted per hour first. Only the hours that hold a deciding trip are then put in
     order, each on its own, so a shared account with a large part of all trips is neither
     sorted nor numbered as a whole.
     """
     needed = F.array_sort(F.filter(F.transform("tiers", lambda t: t["trips_needed"]), lambda n: n >= 1))
     wanted = runs.select(*RUN_KEY, needed.alias("needed")).filter("size(needed) > 0")
-    day = F.to_date("created_ts")
+    day, hour = F.to_date("created_ts"), F.date_trunc("hour", "at")
     done = (
         trips.filter("status = 'complete' and driver_id is not null")
         .select(F.col("launch_region_id").alias("city_id"), iso_year(day).alias("iso_year"), iso_week(day).alias("iso_week"), "driver_id", "id", "created_ts")
@@ -33,16 +33,27 @@ def bonus_deciding_trips(trips: DataFrame, fraud_orders: DataFrame, runs: DataFr
         .groupBy(*DRIVER_KEY, "id")
         .agg(F.min("created_ts").alias("at"))
         .join(fraud_orders.select("id", F.lit(True).alias("flagged")).distinct(), "id", "left")
-        .withColumns({"clean": F.col("flagged").isNull().cast("bigint"), "hour": F.date_trunc("hour", "at")})
+        .withColumn("clean", F.col("flagged").isNull().cast("bigint"))
+        # Dealt out by hour once, for counting and for ordering. Spark shares that shuffle while both
+        # uses need the same rows and columns: hence the filter, which is always true and which the
+        # join on hours adds to one of them anyway, and a count that reads the ids.
+        .repartition(*DRIVER_KEY, hour)
+        .withColumn("hour", hour)
+        .filter("hour is not null")
     )
     earlier = Window.partitionBy(*DRIVER_KEY).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     zero = F.lit(0).cast("bigint")
+    reached_here = F.exists(
+        "needed",
+        lambda n: ((n > F.col("before")) & (n <= F.col("before") + F.col("n")))
+        | ((n > F.col("clean_before")) & (n <= F.col("clean_before") + F.col("n_clean"))),
+    )
     hours = (
         done.groupBy(*DRIVER_KEY, "hour")
-        .agg(F.count("*").alias("n"), F.sum("clean").alias("n_clean"))
+        .agg((F.count("id") + F.count_if(F.col("id").isNull())).alias("n"), F.sum("clean").alias("n_clean"))
         .withColumns({"before": F.coalesce(F.sum("n").over(earlier), zero), "clean_before": F.coalesce(F.sum("n_clean").over(earlier), zero)})
         .join(wanted, RUN_KEY)
-        .filter(F.col("clean_before") < F.element_at("needed", -1))
+        .filter(reached_here)
         .drop("n", "n_clean")
     )
     within = Window.partitionBy(*DRIVER_KEY, "hour").orderBy("at", "id").rowsBetween(Window.unboundedPreceding, 0)

@@ -128,6 +128,47 @@ def test_trips_are_counted_over_hours(spark):
     assert found == [(1, 0, at[0], True, 1, 1), (7, 6, at[6], True, 3, 10)]
 
 
+def test_trips_deciding_a_bonus_equal_a_plain_count(spark):
+    # Made-up trips of three drivers and of none, with copies, equal times, ids that two drivers share and one without an id.
+    rng = random.Random(7)
+    monday = dt.datetime(2026, 10, 5)
+    rows = [(rng.randint(1, 150), rng.choice([d(1), d(1), d(2), d(3), None]), 1, monday + dt.timedelta(minutes=20 * rng.randint(0, 90)), rng.choice(["complete"] * 4 + ["Complete"])) for _ in range(220)]
+    rows += rows[:30] + [(999, d(1), None, monday, "complete"), (None, d(2), 1, monday + dt.timedelta(minutes=20), "complete")]
+    flagged = set(rng.sample(range(1, 150), 40))
+    needed = [0, 1, 5, 6, 30, 60, 500]
+    expected = []
+    for driver in (d(1), d(2), d(3)):
+        first = {}
+        for i, who, city, at, status in rows:
+            if (who, city, status) == (driver, 1, "complete"):
+                first[i] = min(at, first.get(i, at))
+        order = sorted(((at, i) for i, at in first.items()), key=lambda trip: (trip[0], trip[1] or 0))
+        clean = [i for _, i in order if i not in flagged]
+        for n in needed:
+            if 1 <= n <= len(order):
+                at, i = order[n - 1]
+                among = sum(j in flagged for _, j in order[:n])
+                expected.append((1, 2026, 41, driver, n, i, at, i in flagged, among, clean[n - 1] if n <= len(clean) else None))
+    trips = spark.createDataFrame(rows, INPUT_SCHEMAS["trips"])
+    flags = spark.createDataFrame([(i, None, 20261005, None, None, None) for i in [*flagged, *flagged]], INPUT_SCHEMAS["fraud_orders"])
+    tier = "trips_needed bigint, bonus bigint, previous_bonus bigint"
+    runs = spark.createDataFrame([(1, 2026, 41, [(n, n, 0) for n in needed])], f"city_id int, iso_year int, iso_week int, tiers array<struct<{tier}>>")
+    assert normalized(bonus_deciding_trips(trips, flags, runs).collect()) == normalized(expected)
+
+
+def test_trips_meet_their_flags_once(spark, sf01):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        plan = payroll.bonus_deciding_trips(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert plan.count("SortMergeJoin [id#") == 1 and "ReusedExchange" in plan
+
+
 def test_plan_equal_to_the_current_one_costs_the_same(spark, sf01):
     t = Tables.from_dir(spark, sf01)
     same = t.bonus_plans.select(F.col("city_id").cast("bigint").alias("version_id"), "city_id", F.lit(2026).alias("from_year"), F.lit(50).alias("from_week"), "tiers")
